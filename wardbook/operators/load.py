@@ -196,10 +196,9 @@ def versions_from_history(history: DataFrame, keys: Sequence[str], tracked: Sequ
     w = Window.partitionBy(*keys).orderBy(*order)
     prev_same = reduce(lambda a, b: a & b,
                        [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in tracked])
-    first = F.lag(F.lit(1)).over(w).isNull()
-    opened = rows.where(first | ~prev_same)
-    wv = Window.partitionBy(*keys).orderBy(*order)
-    nxt = F.lead(ts).over(wv)
+    first = F.row_number().over(w) == 1
+    opened = rows.withColumn("_open", first | ~prev_same).where("_open").drop("_open")
+    nxt = F.lead(ts).over(w)
     return (opened.withColumn(valid_to, nxt)
             .withColumnRenamed(ts, valid_from)
             .withColumn(current, F.when(F.col(valid_to).isNull(), 1).otherwise(0)))
