@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from wardbook.operators.load import upsert
 from wardbook.session import scratch_path
 from wardbook.sources.tables import table_path
-from wardbook.streaming.order_upsert import _exists, latest_version, stream_reader
+from wardbook.sources.sinks import latest_version, path_exists, write_version
+from wardbook.streaming.order_upsert import stream_reader
 
 LATENESS_DAYS = 10
 LAB_PANEL = 940
@@ -49,8 +50,7 @@ def merge_counts(spark: SparkSession, batch: DataFrame, batch_id: int, pairs_dir
     if previous is None:
         previous = spark.createDataFrame([], "count_date date, fill_count long, is_sent int, update_ts timestamp_ntz")
     merged = upsert(previous, counts, ["count_date"], reset={"is_sent": 0, "update_ts": run_ts})
-    (merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(mart_dir))
+    write_version(merged, mart_dir, batch_id)
 
 
 def run_daily_count_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int = 1) -> str:
@@ -70,7 +70,7 @@ def stream_daily_lab_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the observation stream over the source folder and return the corrected daily counts."""
     state = scratch_path(spark, "daily-lab-counts")
     mart_dir = run_daily_count_stream(spark, table_path(base_dir, "observations"), state)
-    if not _exists(spark, mart_dir):
+    if not path_exists(spark, mart_dir):
         return spark.createDataFrame([], "count_date date, fill_count long")
     return latest_version(spark, mart_dir).select("count_date", "fill_count")
 
