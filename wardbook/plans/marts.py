@@ -40,34 +40,31 @@ def done_orders(order_roles: DataFrame) -> DataFrame:
         F.max(F.lower("service_nm").contains("visit")).alias("visit"))
 
 
-def _by_day(df: DataFrame, flag: str, indicator: str) -> DataFrame:
-    return (df.where(F.col(flag)).groupBy("report_date").agg(F.count(F.lit(1)).alias("total"))
-            .withColumn("indicator", F.lit(indicator)))
+def _daily_flags(df: DataFrame, flags: list[str]) -> DataFrame:
+    """(report_date, indicator, total): one aggregation counting every flag, then unpivoted."""
+    wide = df.groupBy("report_date").agg(*[F.count_if(F.col(f)).alias(f) for f in flags])
+    return wide.unpivot("report_date", flags, "indicator", "total")
 
 
 def daily_kpi_frame(t: Tables, start: str = KPI_START, end: str = KPI_END) -> DataFrame:
-    orders = done_orders(t.order_roles)
-    order_counts = [_by_day(orders, f, f) for f in ("lab", "radiology", "surgery", "forensic")]
+    order_counts = _daily_flags(done_orders(t.order_roles), ["lab", "radiology", "surgery", "forensic"])
     live = t.admissions.where(~clean_lower("status_cd").isin(DEAD_STATUSES)).select(
         F.to_date("admission_dttm").alias("report_date"),
         (F.col("admission_type") == "OP").alias("outpatient"), (F.col("admission_type") == "ER").alias("emergency"),
         (F.col("payplan_id") == PUBLIC_INSURANCE).alias("insured"),
         (F.col("payplan_id") != PUBLIC_INSURANCE).alias("uninsured"))
-    adm_counts = [_by_day(live, f, f) for f in ("outpatient", "emergency", "insured", "uninsured")]
+    adm_counts = _daily_flags(live, ["outpatient", "emergency", "insured", "uninsured"])
     census = (census_frame(t.admissions, start, end).groupBy("census_date", "org_id")
               .agg(F.countDistinct("admission_id").alias("n"))
               .groupBy(F.col("census_date").alias("report_date")).agg(F.sum("n").alias("total"))
-              .withColumn("indicator", F.lit("inpatient")))
+              .select("report_date", F.lit("inpatient").alias("indicator"), "total"))
     dispensed = (t.dispense_lines.where((F.col("line_type") == "dispense") & (clean_lower("status_cd") == "final"))
                  .groupBy("prescription_id").agg(F.to_date(F.min("dispense_dttm")).alias("report_date"))
                  .groupBy("report_date").agg(F.count(F.lit(1)).alias("total"))
-                 .withColumn("indicator", F.lit("pharmacy")))
-    counts = order_counts[0]
-    for c in order_counts[1:] + adm_counts + [census, dispensed]:
-        counts = counts.unionByName(c)
+                 .select("report_date", F.lit("pharmacy").alias("indicator"), "total"))
+    counts = order_counts.unionByName(adm_counts).unionByName(census).unionByName(dispensed)
     # every (date, indicator) of the window, zeros included: one generated row per day and indicator
-    spark = t.spark
-    grid = spark.createDataFrame([(i,) for i in KPI_INDICATORS], "indicator string").select(
+    grid = t.spark.createDataFrame([(i,) for i in KPI_INDICATORS], "indicator string").select(
         "indicator", F.explode(F.sequence(date_lit(start), date_lit(end))).alias("report_date"))
     return grid.join(counts, ["report_date", "indicator"], "left").select(
         "report_date", "indicator", F.coalesce("total", F.lit(0)).cast("long").alias("total"))
