@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower, collapse_blanks, date_lit, ts_lit
+from wardbook.operators.extract import backfill
 from wardbook.operators.load import upsert
 from wardbook.plans.common import DEAD_STATUSES, done_order_rows
 from wardbook.plans.stays import census_frame
@@ -219,9 +220,8 @@ def backfill_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     obs = Tables(spark, base_dir).observations
     existing = daily_lab_fills(obs.where(F.col("updated_dttm") < ts_lit(BACKFILL_SNAPSHOT)))
     lo, hi = date_lit(BACKFILL_RANGE[0]), date_lit(BACKFILL_RANGE[1])
-    in_range = (F.col("count_date") >= lo) & (F.col("count_date") <= hi)
     reloaded = daily_lab_fills(obs.where((F.to_date("obs_dttm") >= lo) & (F.to_date("obs_dttm") <= hi)))
-    return existing.where(~in_range).unionByName(reloaded.where(in_range))
+    return backfill(existing, reloaded, "count_date", *BACKFILL_RANGE)
 
 
 BACKFILL_DAILY_COUNTS_SQL = """

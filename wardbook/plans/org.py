@@ -3,12 +3,10 @@ row totals of all source tables."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardbook.operators.graph import ancestor_closure
+from wardbook.operators.quality import table_counts
 from wardbook.sources.tables import SOURCE_TABLES, Tables
 
 
@@ -31,10 +29,7 @@ SELECT ancestor_id, descendant_id, CAST(min(depth) AS INT) AS depth FROM c GROUP
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row totals of all source tables (copies included), numbered in load order."""
     t = Tables(spark, base_dir)
-    counts = [getattr(t, name).groupBy().agg(F.count(F.lit(1)).alias("row_total"))
-              .select(F.lit(i + 1).alias("id"), F.lit(name).alias("table_name"), "row_total")
-              for i, name in enumerate(SOURCE_TABLES)]
-    return reduce(DataFrame.unionByName, counts)
+    return table_counts([(name, getattr(t, name)) for name in SOURCE_TABLES])
 
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import collapse_blanks, missing_text, ts_lit, valid_nik, digits_only
 from wardbook.operators.graph import connected_components
-from wardbook.operators.load import (INSERTED, MODIFIED, UNCHANGED, assign_surrogate_keys,
-                                     column_differences, diff, upsert, versions_from_history)
+from wardbook.operators import quality
+from wardbook.operators.load import (INSERTED, MODIFIED, UNCHANGED, assign_surrogate_keys, diff, upsert,
+                                     versions_from_history)
 from wardbook.operators.relational import asof_join, exclude_keys
 from wardbook.plans.common import PATIENT_TRACKED, latest_patient_rows, non_clinical_units
 from wardbook.sources.tables import Tables
@@ -187,10 +188,7 @@ FROM s FULL JOIN t ON s.patient_id = t.patient_id
 def load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals of inserted, modified and unchanged patients of one load (all three always reported)."""
     d = snapshot_diff_frame(Tables(spark, base_dir).patient_feed)
-    types = spark.createDataFrame([(INSERTED,), (MODIFIED,), (UNCHANGED,)], "change_type string")
-    counts = d.groupBy("change_type").agg(F.count(F.lit(1)).alias("total"))
-    return types.join(counts, "change_type", "left").select(
-        "change_type", F.coalesce("total", F.lit(0)).cast("long").alias("total"))
+    return quality.load_summary(d, [INSERTED, MODIFIED, UNCHANGED])
 
 
 LOAD_SUMMARY_SQL = f"""
@@ -203,8 +201,7 @@ LEFT JOIN (SELECT change_type, count(*) AS n FROM ({PATIENT_SNAPSHOT_DIFF_SQL})
 def column_diff_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """For patients classified modified: how many differ in each tracked column."""
     target, source = snapshot_and_extract(Tables(spark, base_dir).patient_feed)
-    diffs = column_differences(source, target, ["patient_id"], PATIENT_TRACKED)
-    return diffs.groupBy("column_name").agg(F.countDistinct("patient_id").alias("diff_count"))
+    return quality.column_diff(source, target, ["patient_id"], PATIENT_TRACKED)
 
 
 COLUMN_DIFF_PROFILE_SQL = f"""

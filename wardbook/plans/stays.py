@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower, hms, seconds_between, ts_lit
+from wardbook.operators.extract import changed_entities
+from wardbook.operators.extract import target_slice as extract_target_slice
 from wardbook.operators.keys import top_rank
+from wardbook.operators.quality import daily_volume, reconcile_counts
 from wardbook.operators.load import MODIFIED, INSERTED, rows_not_in, upsert
 from wardbook.plans.common import (DEAD_STATUSES, DONE_ORDER_STATUSES, clinical_admissions,
                                    counting_wards, live_segments)
@@ -291,9 +294,7 @@ FROM drg
 
 def admission_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Admission counts per day, recording system and source inpatient flag (a monitoring log)."""
-    adm = Tables(spark, base_dir).admissions
-    return adm.groupBy(F.to_date("admission_dttm").alias("visit_date"), "source_flag", "stay_ind").agg(
-        F.count(F.lit(1)).alias("row_count"))
+    return daily_volume(Tables(spark, base_dir).admissions, "admission_dttm", ["source_flag", "stay_ind"])
 
 
 ADMISSION_DAILY_VOLUME_SQL = """
@@ -306,11 +307,8 @@ CHANGE_WINDOW = ("2026-03-18 00:00:00", "2026-03-20 00:00:00")
 
 def changed_admissions_frame(t: Tables, window=CHANGE_WINDOW) -> DataFrame:
     lo, hi = ts_lit(window[0]), ts_lit(window[1])
-    in_win = (F.col("updated_dttm") >= lo) & (F.col("updated_dttm") < hi)
-    touched = (t.admissions.where(in_win).select("admission_id")
-               .unionByName(t.stay_segments.where(in_win).select("admission_id")).distinct())
-    adm = t.admissions.join(touched, "admission_id", "left_semi")
-    segs = t.stay_segments.join(touched, "admission_id", "left_semi")
+    adm, (segs,) = changed_entities(t.admissions, [t.stay_segments], ["admission_id"],
+                                    lambda f: (f["updated_dttm"] >= lo) & (f["updated_dttm"] < hi))
     return inpatient_status_frame(adm, segs, t.org_units)
 
 
@@ -333,8 +331,8 @@ def target_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stay-fact rows that the changed-admissions batch can touch, matched on the composite key."""
     t = Tables(spark, base_dir)
     target = inpatient_status_frame(t.admissions, t.stay_segments, t.org_units)
-    batch = changed_admissions_frame(t).select("patient_id", "admission_id")
-    return target.join(batch, ["patient_id", "admission_id"], "left_semi").select(
+    batch = changed_admissions_frame(t)
+    return extract_target_slice(target, batch, ["patient_id", "admission_id"]).select(
         "admission_id", "patient_id", "stay_ind", "source_flag")
 
 
@@ -392,15 +390,9 @@ def admission_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFr
     lo, hi = ts_lit(RECON_WINDOW[0] + " 00:00:00"), ts_lit(RECON_WINDOW[1] + " 00:00:00")
     in_win = (F.col("admission_dttm") >= lo) & (F.col("admission_dttm") < hi)
     adm = t.admissions.where(in_win)
-    src = (clinical_admissions(adm, t.org_units).where(~clean_lower("status_cd").isin(DEAD_STATUSES))
-           .groupBy(F.to_date("admission_dttm").alias("admission_date")).agg(F.count(F.lit(1)).alias("source_count")))
-    fact = (inpatient_status_frame(adm, t.stay_segments, t.org_units)
-            .groupBy(F.to_date("admission_dttm").alias("admission_date")).agg(F.count(F.lit(1)).alias("fact_count")))
-    out = src.join(fact, "admission_date", "full").select(
-        "admission_date", F.coalesce("source_count", F.lit(0)).alias("source_count"),
-        F.coalesce("fact_count", F.lit(0)).alias("fact_count"))
-    out = out.where((F.col("source_count") > 0) | (F.col("fact_count") > 0))
-    return out.withColumn("mismatch", F.when(F.col("source_count") != F.col("fact_count"), 1).otherwise(0))
+    src = clinical_admissions(adm, t.org_units).where(~clean_lower("status_cd").isin(DEAD_STATUSES))
+    fact = inpatient_status_frame(adm, t.stay_segments, t.org_units)
+    return reconcile_counts(src, fact, F.to_date("admission_dttm"), "admission_date")
 
 
 ADMISSION_COUNT_RECONCILIATION_SQL = f"""
