@@ -223,3 +223,27 @@ def test_scalar_functions(spark):
     assert [r[0] for r in txt.select(is_decimal_text("x")).collect()] == [True, False, True, False, False, False]
     nik = spark.createDataFrame([(" 1234567890123456",), ("0000000000000000",), ("12345",), ("-",)], "n string")
     assert [r[0] for r in nik.select(valid_nik("n")).collect()] == ["1234567890123456", None, None, None]
+
+
+def test_versions_match_a_plain_ordered_scan(spark):
+    """Random histories spread over a few days, with several rows per day and ties in time,
+    compared with a direct ordered scan per key."""
+    rnd = random.Random(21)
+    base = T(2026, 1, 1)
+    hist = [(rnd.randint(1, 4), rnd.choice(["A", "B", None]), base + dt.timedelta(hours=rnd.randint(0, 96)))
+            for _ in range(200)]
+    got = [tuple(r) for r in versions_from_history(
+        spark.createDataFrame(hist, "id int, v string, ts timestamp_ntz"), ["id"], ["v"], "ts")
+        .select("id", "v", "valid_from", "valid_to", "is_current").collect()]
+    expected = []
+    for key in {h[0] for h in hist}:
+        seq = sorted({(ts, v) for k, v, ts in hist if k == key}, key=lambda r: (r[0], r[1] is not None, r[1] or ""))
+        opened, prev = [], object()
+        for ts, v in seq:
+            if v != prev:
+                opened.append((ts, v))
+            prev = v
+        for i, (ts, v) in enumerate(opened):
+            nxt = opened[i + 1][0] if i + 1 < len(opened) else None
+            expected.append((key, v, ts, nxt, 0 if nxt else 1))
+    assert sorted(got, key=str) == sorted(expected, key=str)

@@ -190,18 +190,36 @@ def versions_from_history(history: DataFrame, keys: Sequence[str], tracked: Sequ
     the tracked values ascending (NULL first); a row opens a version when its
     tracked values differ from the previous row's.  ``valid_to`` is the next
     version's ``valid_from``; the last version is current.
+
+    The "previous row" and "next version" lookups are split by day: windows
+    run per (key, day), and the row before a day's first row comes from a
+    small table holding each (key, day)'s last row, itself looked up by a
+    window per key over days.  A key with a huge history is therefore spread
+    over its days instead of being ordered in a single task.
     """
-    rows = history.select(*keys, *tracked, ts).distinct()
+    rows = history.select(*keys, *tracked, ts).distinct().withColumn("_day", F.to_date(ts))
     order = [F.col(ts).asc()] + [F.col(c).asc_nulls_first() for c in tracked]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev_same = reduce(lambda a, b: a & b,
-                       [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in tracked])
-    first = F.row_number().over(w) == 1
-    opened = rows.withColumn("_open", first | ~prev_same).where("_open").drop("_open")
-    nxt = F.lead(ts).over(w)
-    return (opened.withColumn(valid_to, nxt)
-            .withColumnRenamed(ts, valid_from)
-            .withColumn(current, F.when(F.col(valid_to).isNull(), 1).otherwise(0)))
+    in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
+    packed = F.struct(*[F.col(c) for c in [ts, *tracked]])
+    # last row of each (key, day), then the last row of the key's previous day with rows
+    day_last = rows.groupBy(*keys, "_day").agg(F.max(packed).alias("_last"))
+    per_key = Window.partitionBy(*keys).orderBy("_day")
+    day_prev = day_last.select(*keys, "_day", F.lag("_last").over(per_key).alias("_prev_day_last"))
+    rows = (rows.withColumn("_rn", F.row_number().over(in_day))
+            .withColumn("_prev", F.lag(packed).over(in_day))
+            .join(day_prev, [*keys, "_day"], "left")
+            .withColumn("_prev", F.when(F.col("_rn") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev"))))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_prev.{c}")) for c in tracked])
+    opened = rows.where(F.col("_prev").isNull() | ~same).select(*keys, *tracked, ts, "_day")
+    # next opening: within the day, else the first opening of the key's next day with openings
+    nxt_in_day = F.lead(ts).over(Window.partitionBy(*keys, "_day").orderBy(*order))
+    day_first = opened.groupBy(*keys, "_day").agg(F.min(ts).alias("_first"))
+    day_next = day_first.select(*keys, "_day", F.lead("_first").over(per_key).alias("_next_day_first"))
+    versions = (opened.withColumn(valid_to, nxt_in_day).join(day_next, [*keys, "_day"], "left")
+                .withColumn(valid_to, F.coalesce(F.col(valid_to), F.col("_next_day_first"))))
+    return (versions.withColumnRenamed(ts, valid_from)
+            .withColumn(current, F.when(F.col(valid_to).isNull(), 1).otherwise(0))
+            .drop("_day", "_next_day_first"))
 
 
 def scd2_merge(dim: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str],
