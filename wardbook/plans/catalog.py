@@ -8,7 +8,8 @@ aggregate for reporting; ``check`` jobs reconcile and report.
 
 from __future__ import annotations
 
-from wardbook.plans import (appointments, encounters, forms, marts, orders, org, patients, pharmacy, staff, stays)
+from wardbook.plans import (appointments, beds, encounters, forms, marts, orders, org, pathology, patients, pharmacy,
+                            staff, stays)
 
 STAGING = {
     "codebook_build": forms.codebook_build,
@@ -58,6 +59,8 @@ WAREHOUSE = {
     "radiotherapy_answers": forms.radiotherapy_answers,
     "urology_answers": forms.urology_answers,
     "pathology_results": forms.pathology_results,
+    "pathology_forms": pathology.pathology_forms,
+    "bed_dimension": beds.bed_dimension,
     "lab_results": forms.lab_results,
     "vital_sign_integers": forms.vital_sign_integers,
     "vitals_form_pivot": forms.vitals_form_pivot,
