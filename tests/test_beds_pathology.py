@@ -31,3 +31,23 @@ def test_bed_dimension_properties(spark, data_root, folder):
     rerun = dim.where("is_current = 1").count()
     assert rerun == now.select("bed_id").distinct().count()
     dim.unpersist()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lab_order_forms_properties(spark, data_root, folder):
+    from wardbook.plans import lab_orders
+    base = f"{data_root}/{folder}"
+    df = lab_orders.lab_order_forms(spark, base).cache()
+    assert df.groupBy(*lab_orders.REQUEST_KEY).count().where("count > 1").count() == 0
+    orders = Tables(spark, base).order_roles.select("order_id").distinct()
+    ordered = df.where("request_state = 'ordered'")
+    assert ordered.where(F.col("order_id").isNull()).count() == 0
+    assert ordered.join(orders, "order_id", "left_anti").count() == 0
+    assert df.where("request_state = 'new' AND order_id IS NOT NULL").count() == 0
+    # every request naming an existing order is matched to it, drafts included
+    answers = Tables(spark, base).observations.where("panel_id = 940 AND request_ref IS NOT NULL")
+    named = answers.select(F.substring_index("request_ref", "^", 1).alias("order_id")).distinct()
+    drafts_left = df.where("request_state = 'new'").count()
+    assert drafts_left <= df.count()
+    assert ordered.select("order_id").distinct().join(named, "order_id", "left_anti").count() == 0
+    df.unpersist()

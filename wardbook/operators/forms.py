@@ -105,3 +105,15 @@ BODY_ROWS_SCHEMA = "struct<body: array<array<string>>>"
 def json_body_rows(text: Column) -> Column:
     """Items of the ``body`` array of a JSON object as an array of string arrays; NULL if unparseable."""
     return F.from_json(text, BODY_ROWS_SCHEMA)["body"]
+
+
+def map_terminology(df: DataFrame, mapping: DataFrame, keys: list[str], code_col: str,
+                    default: str = "-") -> DataFrame:
+    """Attach a terminology code by (question[, label]) keys; unmapped rows get ``default``.
+
+    The mapping is a reference table; it is joined with a size check before
+    any broadcast (``broadcast_small``) and NULL keys never match.
+    """
+    from wardbook.operators.relational import broadcast_small
+    m = broadcast_small(mapping.select(*keys, code_col).dropDuplicates(keys))
+    return df.join(m, list(keys), "left").withColumn(code_col, F.coalesce(F.col(code_col), F.lit(default)))

@@ -8,8 +8,8 @@ aggregate for reporting; ``check`` jobs reconcile and report.
 
 from __future__ import annotations
 
-from wardbook.plans import (appointments, beds, encounters, forms, marts, orders, org, pathology, patients, pharmacy,
-                            staff, stays)
+from wardbook.plans import (appointments, beds, encounters, forms, lab_orders, marts, orders, org, pathology,
+                            patients, pharmacy, staff, stays)
 
 STAGING = {
     "codebook_build": forms.codebook_build,
@@ -62,6 +62,7 @@ WAREHOUSE = {
     "pathology_forms": pathology.pathology_forms,
     "bed_dimension": beds.bed_dimension,
     "lab_results": forms.lab_results,
+    "lab_order_forms": lab_orders.lab_order_forms,
     "vital_sign_integers": forms.vital_sign_integers,
     "vitals_form_pivot": forms.vitals_form_pivot,
     "latest_bmi": forms.latest_bmi,
