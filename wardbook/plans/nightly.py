@@ -1,10 +1,11 @@
 """The nightly load: every staging job, then every warehouse, mart and check
-job, in that order, each written as a table of the run.
+job, each loaded into its versioned warehouse table (``plans.loads``).
 
-A job's output is written to ``<warehouse>/<run_id>/<job>``; Spark marks a
-finished write with a ``_SUCCESS`` file.  A restarted run with the same
-``run_id`` skips jobs whose output is already complete and redoes the rest,
-so a stop at any point loses at most the job that was being written.
+A run has a version number and a run time.  After each job's table version
+is written, a row (version, job, rows) is appended to the run log under
+``<warehouse>/_runs``; a restarted run with the same version skips the jobs
+already logged and redoes the rest.  Rerunning a version rewrites it from
+the previous version, so the result is the same.
 """
 
 from __future__ import annotations
@@ -13,42 +14,47 @@ import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardbook.functions.scalar import ts_lit
 from wardbook.plans.catalog import LAYERS
+from wardbook.plans.loads import load
 from wardbook.session import scratch_path
+from wardbook.sources.sinks import path_exists
 
-RUN_LOG_SCHEMA = "step_no int, layer string, job string, rows_written long, seconds double, status string"
+RUN_LOG_SCHEMA = "version long, step_no int, layer string, job string, rows_written long, seconds double"
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _done_jobs(spark: SparkSession, log_dir: str, version: int) -> set[str]:
+    if not path_exists(spark, log_dir):
+        return set()
+    done = spark.read.parquet(log_dir).where(F.col("version") == version).select("job").distinct()
+    return {r.job for r in done.collect()}
 
 
-def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id: str,
-                only: set[str] | None = None) -> list[tuple]:
-    """Run (or resume) the nightly load; returns the run log rows."""
-    log = []
+def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, version: int, run_ts: str,
+                only: set[str] | None = None) -> DataFrame:
+    """Run (or resume) one nightly load; returns the run log of this version."""
+    log_dir = os.path.join(warehouse_dir, "_runs")
+    done = _done_jobs(spark, log_dir, version)
+    stamp = ts_lit(run_ts)
     step = 0
     for layer, jobs in LAYERS:
         for name, job in jobs.items():
             if only is not None and name not in only:
                 continue
             step += 1
-            out = os.path.join(warehouse_dir, run_id, name)
-            if _complete(spark, out):
-                log.append((step, layer, name, spark.read.parquet(out).count(), 0.0, "skipped"))
+            if name in done:
                 continue
             start = time.time()
-            job(spark, source_dir).write.mode("overwrite").parquet(out)
-            rows = spark.read.parquet(out).count()
-            log.append((step, layer, name, rows, round(time.time() - start, 3), "loaded"))
-    return log
+            rows = load(spark, name, job(spark, source_dir), os.path.join(warehouse_dir, name), version, stamp)
+            entry = spark.createDataFrame([(version, step, layer, name, rows, round(time.time() - start, 3))],
+                                          RUN_LOG_SCHEMA)
+            entry.write.mode("append").parquet(log_dir)
+    return spark.read.parquet(log_dir).where(F.col("version") == version)
 
 
 def nightly_load_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every load in dependency order into a fresh warehouse folder and return the run log."""
     warehouse = scratch_path(spark, "nightly-warehouse")
-    log = run_nightly(spark, base_dir, warehouse, "run")
-    return spark.createDataFrame(log, RUN_LOG_SCHEMA)
+    return run_nightly(spark, base_dir, warehouse, 1, "2026-04-01 00:00:00")
