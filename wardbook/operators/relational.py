@@ -14,17 +14,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+def plan_size_bound(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` in bytes, from file sizes scaled by the columns read.
 
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unhinted and joins with it shuffle on their keys.
+    Filters, projections, aggregates and semi joins only shrink their input,
+    so for the plans this library builds on reference tables the estimate is
+    an upper bound; it costs no job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when its size bound is at most ``max_bytes``.
+
+    Beyond the bound the frame is returned unhinted: joins with it shuffle on
+    their keys, and adaptive execution may still broadcast it once a shuffle
+    has measured it small.
+    """
+    return F.broadcast(df) if plan_size_bound(df) <= max_bytes else df
 
 
 def semi(df: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,7 +130,6 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_ts: str
     back to fetch every right row at it.  A popular ``by`` value is spread
     over its days instead of landing in one task.
     """
-    day_l = F.to_date(F.col(left_ts))
     rt = right.select(*by, F.col(right_ts).alias("_rts")).where(F.col("_rts").isNotNull()).distinct() \
         .withColumn("_day", F.to_date("_rts"))
     lk = left.select(*by, F.col(left_ts).alias("_lts")).where(F.col("_lts").isNotNull()).distinct() \

@@ -30,6 +30,13 @@ INSERTED_TS, UPDATED_TS, SENT, RUN_TS = "inserted_ts", "updated_ts", "is_sent",
 
 # job -> (method, key or period columns, has a sent flag)
 LOAD_SPECS: dict[str, tuple[str, list[str], bool]] = {
+    "patient_dimension_scd2": ("full", [], False),
+    "patient_dimension_publish": ("upsert", ["sk"], False),
+    "patient_dimension_cleanse": ("upsert", ["patient_id"], False),
+    "patient_upsert_type1": ("full", [], False),
+    "bed_dimension": ("full", [], False),
+    "lab_order_forms": ("full", [], False),
+    "drug_cost_vs_billing": ("full", [], False),
     "inpatient_status": ("upsert", ["patient_id", "admission_id", "source_flag"], False),
     "inpatient_status_by_duration": ("upsert", ["admission_id"], False),
     "inpatient_status_guarded_load": ("upsert", ["admission_id"], False),
