@@ -3,7 +3,11 @@ a versioned source are current, and the answer text of a form answer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+from collections.abc import Callable
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower
@@ -24,6 +28,43 @@ PATIENT_TRACKED = [
 DONE_ORDER_STATUSES = ["final", "verified"]
 DEAD_STATUSES = ["cancelled", "nullified"]
 
+# Shared intermediates of a run: while a staging folder is set, each shared
+# intermediate (current rows of a versioned source, patient versions) is
+# computed once per distinct input plan, written to the folder, and read back
+# by every later job of the run instead of being recomputed.
+_STAGING: dict = {"folder": None, "tables": {}}
+
+
+@contextmanager
+def staged_intermediates(folder: str):
+    """Within the block, shared intermediates are materialised once under ``folder`` and reused."""
+    previous = dict(_STAGING)
+    _STAGING.update(folder=folder, tables={})
+    try:
+        yield
+    finally:
+        _STAGING.clear()
+        _STAGING.update(previous)
+
+
+def reuse(name: str, source: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``compute(source)``, or its materialised copy when a staging folder is active.
+
+    Copies are keyed by the semantic hash of the input plan, so the same
+    source read the same way maps to the same copy.
+    """
+    folder = _STAGING["folder"]
+    if folder is None:
+        return compute(source)
+    key = (name, source._jdf.queryExecution().analyzed().semanticHash())
+    path = _STAGING["tables"].get(key)
+    spark: SparkSession = source.sparkSession
+    if path is None:
+        path = os.path.join(folder, f"{name}-{key[1] & 0xFFFFFFFF:08x}-{len(_STAGING['tables'])}")
+        compute(source).write.mode("overwrite").parquet(path)
+        _STAGING["tables"][key] = path
+    return spark.read.parquet(path)
+
 
 def non_clinical_units(orgs: DataFrame) -> DataFrame:
     """org_id of the non-clinical roots and their direct children."""
@@ -54,6 +95,10 @@ def current_order_rows(order_roles: DataFrame) -> DataFrame:
     Greatest ``updated_dttm``, ties to the smallest ``status_cd``; exact copies once.
     The remaining columns complete the order so the choice is deterministic.
     """
+    return reuse("current_order_rows", order_roles, _current_order_rows)
+
+
+def _current_order_rows(order_roles: DataFrame) -> DataFrame:
     rest = [c for c in order_roles.columns if c not in ("order_id", "role_no", "updated_dttm", "status_cd")]
     order = [F.col("updated_dttm").desc(), F.col("status_cd").asc_nulls_last()] + \
             [F.col(c).asc_nulls_last() for c in rest]
@@ -67,6 +112,10 @@ def done_order_rows(order_roles: DataFrame) -> DataFrame:
 
 def current_dispense_lines(lines: DataFrame) -> DataFrame:
     """Per (prescription_id, order_id, sequence_id) the latest version; exact copies once."""
+    return reuse("current_dispense_lines", lines, _current_dispense_lines)
+
+
+def _current_dispense_lines(lines: DataFrame) -> DataFrame:
     rest = [c for c in lines.columns
             if c not in ("prescription_id", "order_id", "sequence_id", "updated_dttm", "status_cd")]
     order = [F.col("updated_dttm").desc(), F.col("status_cd").asc_nulls_last()] + \
@@ -82,6 +131,10 @@ def current_answers(observations: DataFrame) -> DataFrame:
     afterwards.  ``answer_text`` is the long value when flagged, else the
     short one.
     """
+    return reuse("current_answers", observations, _current_answers)
+
+
+def _current_answers(observations: DataFrame) -> DataFrame:
     rest = [c for c in observations.columns if c not in ("order_id", "obj_id", "updated_dttm", "obs_value")]
     order = [F.col("updated_dttm").desc(), F.col("obs_value").desc_nulls_last()] + \
             [F.col(c).asc_nulls_last() for c in rest]
@@ -94,6 +147,10 @@ def current_answers(observations: DataFrame) -> DataFrame:
 def latest_patient_rows(feed: DataFrame) -> DataFrame:
     """Per patient_id, the latest feed row: greatest ``updated_dttm``, then the
     greatest tracked values (NULL lowest), column by column."""
+    return reuse("latest_patient_rows", feed, _latest_patient_rows)
+
+
+def _latest_patient_rows(feed: DataFrame) -> DataFrame:
     order = [F.col("updated_dttm").desc()] + [F.col(c).desc_nulls_last() for c in PATIENT_TRACKED]
     rest = [c for c in feed.columns if c not in PATIENT_TRACKED and c not in ("patient_id", "updated_dttm")]
     order += [F.col(c).asc_nulls_last() for c in rest]

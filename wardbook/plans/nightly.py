@@ -6,6 +6,11 @@ is written, a row (version, job, rows) is appended to the run log under
 ``<warehouse>/_runs``; a restarted run with the same version skips the jobs
 already logged and redoes the rest.  Rerunning a version rewrites it from
 the previous version, so the result is the same.
+
+Within a run, the intermediates many jobs share (current rows of the order,
+dispense and answer sources, latest patient rows, patient versions) are
+materialised once in the run's staging folder and read back by every job
+that needs them.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import ts_lit
 from wardbook.plans.catalog import LAYERS
+from wardbook.plans.common import staged_intermediates
 from wardbook.plans.loads import load
 from wardbook.session import scratch_path
 from wardbook.sources.sinks import path_exists
@@ -39,18 +45,20 @@ def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, versio
     done = _done_jobs(spark, log_dir, version)
     stamp = ts_lit(run_ts)
     step = 0
-    for layer, jobs in LAYERS:
-        for name, job in jobs.items():
-            if only is not None and name not in only:
-                continue
-            step += 1
-            if name in done:
-                continue
-            start = time.time()
-            rows = load(spark, name, job(spark, source_dir), os.path.join(warehouse_dir, name), version, stamp)
-            entry = spark.createDataFrame([(version, step, layer, name, rows, round(time.time() - start, 3))],
-                                          RUN_LOG_SCHEMA)
-            entry.write.mode("append").parquet(log_dir)
+    staging = os.path.join(warehouse_dir, "_staging", f"v{version}-{os.getpid()}-{int(time.time())}")
+    with staged_intermediates(staging):
+        for layer, jobs in LAYERS:
+            for name, job in jobs.items():
+                if only is not None and name not in only:
+                    continue
+                step += 1
+                if name in done:
+                    continue
+                start = time.time()
+                rows = load(spark, name, job(spark, source_dir), os.path.join(warehouse_dir, name), version, stamp)
+                entry = spark.createDataFrame([(version, step, layer, name, rows, round(time.time() - start, 3))],
+                                              RUN_LOG_SCHEMA)
+                entry.write.mode("append").parquet(log_dir)
     return spark.read.parquet(log_dir).where(F.col("version") == version)
 
 

@@ -13,7 +13,7 @@ from wardbook.operators import quality
 from wardbook.operators.load import (INSERTED, MODIFIED, UNCHANGED, assign_surrogate_keys, diff, upsert,
                                      versions_from_history)
 from wardbook.operators.relational import asof_join, exclude_keys
-from wardbook.plans.common import PATIENT_TRACKED, latest_patient_rows, non_clinical_units
+from wardbook.plans.common import PATIENT_TRACKED, latest_patient_rows, non_clinical_units, reuse
 from wardbook.sources.tables import Tables
 
 DIMENSION_COLUMNS = ["sk", "patient_id", "medical_no", "patient_nm", "nik", "address", "phone_no", "status_cd",
@@ -27,6 +27,10 @@ UPSERT_RUN_TS = "2026-04-01 00:00:00"
 
 def patient_versions(feed: DataFrame) -> DataFrame:
     """All type-2 versions of every patient with consecutive surrogate keys."""
+    return reuse("patient_versions", feed, _patient_versions)
+
+
+def _patient_versions(feed: DataFrame) -> DataFrame:
     versions = versions_from_history(feed, ["patient_id"], PATIENT_TRACKED, "updated_dttm")
     return assign_surrogate_keys(versions, ["valid_from", "patient_id", *PATIENT_TRACKED], sk="sk")
 
