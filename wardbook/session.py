@@ -24,6 +24,25 @@ SESSION_SETTINGS = {
 }
 
 
+def cluster_settings(total_cores: int, partition_bytes: str = "256m") -> dict[str, str]:
+    """Settings for a large cluster run: scan splits and shuffle partitions sized so one task's
+    data fits comfortably in executor memory, and skew handling that splits oversized partitions.
+
+    Shuffle partitions start at three per core; adaptive execution then
+    coalesces them towards ``partition_bytes`` and splits skewed join
+    partitions larger than twice that.
+    """
+    return {
+        **{k: v for k, v in SESSION_SETTINGS.items() if k.startswith("spark.sql.")},
+        "spark.sql.shuffle.partitions": str(3 * total_cores),
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "wardbook") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""
