@@ -61,7 +61,7 @@ def reuse(name: str, source: DataFrame, compute: Callable[[DataFrame], DataFrame
     spark: SparkSession = source.sparkSession
     if path is None:
         path = os.path.join(folder, f"{name}-{key[1] & 0xFFFFFFFF:08x}-{len(_STAGING['tables'])}")
-        compute(source).write.mode("overwrite").parquet(path)
+        compute(source).write.parquet(path)
         _STAGING["tables"][key] = path
     return spark.read.parquet(path)
 

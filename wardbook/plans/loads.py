@@ -1,9 +1,10 @@
 """How each job's result is loaded into its warehouse table.
 
 Tables are versioned folders (``wardbook.sources.sinks.write_version``): a
-load reads the newest version, computes the next state and writes it as a new
-version, so a table is never overwritten while it is read and a failed load
-leaves the previous version intact.
+load reads the newest version below the one it writes, computes the next
+state and appends it as the new version, so a table is never overwritten
+while it is read, a failed load leaves the previous version intact, and a
+restarted load that finds its version written keeps it.
 
 Load methods:
 

@@ -6,7 +6,7 @@ day is the number of distinct lab form fills (``order_id`` of panel 940).
 
 Distinct counting needs to know which fills a day already has.  Each
 micro-batch writes its distinct (day, fill) pairs as partition ``batch_id``
-of a pairs table (a replayed batch rewrites the same partition), then
+of a pairs table (a replayed batch finds its partition already written), then
 recounts only the days that batch touched from the pairs table and merges
 those counts into the mart with the sent flag reset for changed days.  So the
 final counts equal the batch result whatever the arrival order or batch split,
@@ -39,9 +39,7 @@ def fill_pairs(observations: DataFrame, lateness_days: int = LATENESS_DAYS) -> D
 
 def merge_counts(spark: SparkSession, batch: DataFrame, batch_id: int, pairs_dir: str, mart_dir: str,
                  run_ts) -> None:
-    pairs = fill_pairs(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(pairs_dir))
+    write_version(fill_pairs(batch), pairs_dir, batch_id, column="batch_id")
     all_pairs = spark.read.parquet(pairs_dir)
     touched = all_pairs.where(F.col("batch_id") == batch_id).select("count_date").distinct()
     counts = (all_pairs.join(touched, "count_date", "left_semi").select("count_date", "order_id").distinct()
