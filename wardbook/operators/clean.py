@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 def conform(df: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None,
             constants: Mapping[str, object] | None = None) -> DataFrame:
-    """Rename, reorder, drop, cast (``try_cast``: bad values become NULL) and add constant or missing
-    columns so that ``df`` has exactly ``schema``."""
+    """Rename (``renames`` maps a source column to its target name), reorder, drop, cast
+    (``try_cast``: bad values become NULL) and add constant or missing columns so that ``df`` has
+    exactly ``schema``."""
     renames = renames or {}
     constants = constants or {}
     src = {renames.get(c, c): c for c in df.columns}
