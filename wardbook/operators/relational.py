@@ -116,32 +116,39 @@ def join_aggregate(df: DataFrame, detail: DataFrame, keys: Sequence[str], aggs:
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_ts: str, right_ts: str,
-              right_cols: Sequence[str]) -> DataFrame:
+              right_cols: Sequence[str], bucket: str = "day") -> DataFrame:
     """Pair each left row with every right row at the latest ``right_ts <= left_ts`` of the same ``by``.
 
     Ties are kept (one output row per right row at that time) and a left row
     without a match is kept once with NULL right columns.
 
-    No inequality join and no window over a whole ``by`` group: right times
-    are bucketed by day.  The latest time on the left row's own day comes from
-    an equi-join on (by, day); the latest time on any earlier day comes from a
-    running maximum over the per-day maxima, a table with one row per (by,
-    day) whatever the number of right rows.  The chosen time is then joined
-    back to fetch every right row at it.  A popular ``by`` value is spread
-    over its days instead of landing in one task.
+    No inequality join, no pairs within a group and no window over a whole
+    ``by`` group.  Distinct left and right times are stacked and split into
+    time buckets (``bucket``: a ``date_trunc`` unit).  Inside a (by, bucket)
+    group, a running maximum of the right times in time order gives each left
+    time its latest right time of the same bucket; the latest right time of
+    any earlier bucket comes from a running maximum over the per-(by, bucket)
+    maxima, a table with one row per bucket.  The chosen time is joined back
+    to fetch every right row at it.  A popular ``by`` value is spread over its
+    buckets instead of landing in one task.
     """
-    rt = right.select(*by, F.col(right_ts).alias("_rts")).where(F.col("_rts").isNotNull()).distinct() \
-        .withColumn("_day", F.to_date("_rts"))
-    lk = left.select(*by, F.col(left_ts).alias("_lts")).where(F.col("_lts").isNotNull()).distinct() \
-        .withColumn("_day", F.to_date("_lts"))
-    same_day = (lk.join(rt, [*by, "_day"], "inner").where(F.col("_rts") <= F.col("_lts"))
-                .groupBy(*by, "_lts").agg(F.max("_rts").alias("_same")))
-    day_max = rt.groupBy(*by, "_day").agg(F.max("_rts").alias("_dmax"))
-    days = lk.select(*by, "_day").distinct().join(day_max, [*by, "_day"], "full")
-    w = (Window.partitionBy(*by).orderBy(F.unix_date("_day"))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    before = days.select(*by, "_day", F.max("_dmax").over(w).alias("_prev"))
-    best = (lk.join(before, [*by, "_day"], "left").join(same_day, [*by, "_lts"], "left")
+    unit = bucket
+    rt = (right.select(*by, F.col(right_ts).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+          .withColumn("_side", F.lit(0)))
+    lt = (left.select(*by, F.col(left_ts).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+          .withColumn("_side", F.lit(1)))
+    times = rt.unionByName(lt).withColumn("_b", F.date_trunc(unit, "_t"))
+    # right times sort before left times at the same instant, so "<=" matches
+    in_bucket = (Window.partitionBy(*by, "_b").orderBy("_t", "_side")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same = (times.withColumn("_same", F.max(F.when(F.col("_side") == 0, F.col("_t"))).over(in_bucket))
+            .where(F.col("_side") == 1).select(*by, "_b", F.col("_t").alias("_lts"), "_same"))
+    bucket_max = (times.groupBy(*by, "_b")
+                  .agg(F.max(F.when(F.col("_side") == 0, F.col("_t"))).alias("_bmax")))
+    earlier = (Window.partitionBy(*by).orderBy(F.unix_micros(F.col("_b").cast("timestamp")))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    before = bucket_max.select(*by, "_b", F.max("_bmax").over(earlier).alias("_prev"))
+    best = (same.join(before, [*by, "_b"], "left")
             .select(*by, "_lts", F.coalesce("_same", "_prev").alias("_best")))
     l2 = left.withColumn("_lts", F.col(left_ts)).join(best, [*by, "_lts"], "left")
     r2 = right.select(*by, F.col(right_ts).alias("_best"),
