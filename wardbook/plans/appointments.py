@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower, date_lit, hour_slot, shift_days, ts_lit, valid_nik
-from wardbook.operators.keys import survivors
 from wardbook.operators.load import assign_surrogate_keys
 from wardbook.plans.common import clinical_admissions, latest_patient_rows
 from wardbook.plans.patients import patient_versions
@@ -18,21 +17,43 @@ WALK_IN_QUOTA_PUBLIC = 5
 PUBLIC_INSURANCE = 71
 
 
+def _first_ranked(col: str):
+    """Predicate: ``col`` holds the group's first value in ascending order with NULL first
+    (dense rank 1), given the group's ``_null_<col>`` and ``_min_<col>`` aggregates."""
+    return F.when(F.col(f"_null_{col}"), F.col(col).isNull()).otherwise(F.col(col) == F.col(f"_min_{col}"))
+
+
 def appointment_queue_frame(t: Tables) -> DataFrame:
+    """Visits matched to bookings, keeping rows ranked first by queue number, by booking time and,
+    among visits of a patient at the same instant, by the highest admission id.
+
+    The candidates of a visit depend only on (visit number, clinic, day), so the first two
+    rankings are decided per booking group by aggregates, and only each group's first-ranked
+    bookings are joined to its visits: visits and bookings are never paired wholesale.
+    """
     visits = clinical_admissions(t.admissions.where(F.col("admission_type") == "OP"), t.org_units)
     numbers = latest_patient_rows(t.patient_feed).select("patient_id", F.col("medical_no").alias("visit_no"))
     v = visits.select("admission_id", "patient_id", "admission_dttm", "org_id", "payplan_id").join(
         numbers, "patient_id", "left").withColumn("visit_date", F.to_date("admission_dttm"))
+    latest_visit = v.groupBy("patient_id", "admission_dttm").agg(F.max("admission_id").alias("_top"))
+    v = v.join(latest_visit, ["patient_id", "admission_dttm"]).where(F.col("admission_id") == F.col("_top"))
+    group = ["visit_no", "org_id", "visit_date"]
     bookings = (t.appointments.where(clean_lower("status_cd") != "cancelled")
                 .select("appointment_id", F.trim("medical_no").alias("visit_no"), "org_id",
                         F.to_date("appointment_dttm").alias("visit_date"), "appointment_dttm", "queue_no",
                         "created_dttm", F.col("employee_id").alias("doctor_id")))
-    cand = v.join(bookings, ["visit_no", "org_id", "visit_date"], "left")
-    kept = survivors(cand, [
-        (["admission_id"], [F.col("queue_no").asc_nulls_first()]),
-        (["admission_id"], [F.col("created_dttm").asc_nulls_first()]),
-        (["patient_id", "admission_dttm"], [F.col("admission_id").desc()]),
-    ])
+    stats = bookings.groupBy(*group).agg(
+        F.max(F.col("queue_no").isNull()).alias("_null_queue_no"), F.min("queue_no").alias("_min_queue_no"),
+        F.max(F.col("created_dttm").isNull()).alias("_null_created_dttm"),
+        F.min("created_dttm").alias("_min_created_dttm"))
+    best = (bookings.join(stats, group).where(_first_ranked("queue_no") & _first_ranked("created_dttm"))
+            .select(*group, "appointment_id", "appointment_dttm", "queue_no", "doctor_id"))
+    booked = v.join(best, group)
+    walk_ins = v.join(stats.select(*group), group, "left_anti")
+    for c, typ in (("appointment_id", "bigint"), ("appointment_dttm", "timestamp_ntz"), ("queue_no", "int"),
+                   ("doctor_id", "bigint")):
+        walk_ins = walk_ins.withColumn(c, F.lit(None).cast(typ))
+    kept = booked.unionByName(walk_ins.select(*booked.columns))
     walk_in = F.col("appointment_id").isNull()
     slot_ts = F.coalesce(F.col("appointment_dttm"), F.col("admission_dttm"))
     return kept.select(
