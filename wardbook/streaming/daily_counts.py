@@ -6,8 +6,9 @@ day is the number of distinct lab form fills (``order_id`` of panel 940).
 
 Distinct counting needs to know which fills a day already has.  Each
 micro-batch writes its distinct (day, fill) pairs as partition ``batch_id``
-of a pairs table (a replayed batch finds its partition already written), then
-recounts only the days that batch touched from the pairs table and merges
+of a pairs table, sub-partitioned by day (a replayed batch finds its
+partition already written), then recounts only the days that batch touched,
+reading only those days' partitions of the pairs table, and merges
 those counts into the mart with the sent flag reset for changed days.  So the
 final counts equal the batch result whatever the arrival order or batch split,
 and a restart resumes from the checkpoint.
@@ -39,12 +40,16 @@ def fill_pairs(observations: DataFrame, lateness_days: int = LATENESS_DAYS) -> D
 
 def merge_counts(spark: SparkSession, batch: DataFrame, batch_id: int, pairs_dir: str, mart_dir: str,
                  run_ts) -> None:
-    write_version(fill_pairs(batch), pairs_dir, batch_id, column="batch_id")
+    write_version(fill_pairs(batch), pairs_dir, batch_id, column="batch_id", sub_partitions=["count_date"])
     all_pairs = spark.read.parquet(pairs_dir)
-    touched = all_pairs.where(F.col("batch_id") == batch_id).select("count_date").distinct()
-    counts = (all_pairs.join(touched, "count_date", "left_semi").select("count_date", "order_id").distinct()
+    # the days this batch touched: at most one per day of the batch's event times, so a bounded list
+    days = [r.count_date for r in all_pairs.where(F.col("batch_id") == batch_id)
+            .select("count_date").distinct().collect()]
+    if not days:
+        return
+    counts = (all_pairs.where(F.col("count_date").isin(days)).select("count_date", "order_id").distinct()
               .groupBy("count_date").agg(F.count(F.lit(1)).alias("fill_count")))
-    previous = latest_version(spark, mart_dir)
+    previous = latest_version(spark, mart_dir, before=batch_id)
     if previous is None:
         previous = spark.createDataFrame([], "count_date date, fill_count long, is_sent int, update_ts timestamp_ntz")
     merged = upsert(previous, counts, ["count_date"], reset={"is_sent": 0, "update_ts": run_ts})
