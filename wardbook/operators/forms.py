@@ -56,9 +56,9 @@ def decode_choice(text: Column, statements: Column) -> Column:
     return F.when(note.isNotNull() & label.isNotNull(), F.concat(label, F.lit(": "), note)).otherwise(label)
 
 
-def decode_multi(text: Column, options: Column, sep: str = "|") -> Column:
+def decode_multi(text: Column, options: Column) -> Column:
     """'|'-separated codes to labels joined by ', '; unknown (trimmed) parts kept."""
-    parts = F.split(text, F.lit("\\" + sep) if sep == "|" else F.lit(sep))
+    parts = F.split(text, F.lit("\\|"))
     return F.array_join(F.transform(parts, lambda p: F.coalesce(lookup(options, F.trim(p)), F.trim(p))), ", ")
 
 

@@ -64,7 +64,7 @@ def stay_seconds_frame(segs: DataFrame) -> DataFrame:
     live = live_segments(segs)
     secs = F.greatest(F.coalesce(seconds_between("start_dttm", "stop_dttm"), F.lit(0)), F.lit(0))
     return live.groupBy("admission_id").agg(
-        F.sum(secs).cast("long").alias("total_seconds"), F.count(F.lit(1)).alias("_n"))
+        F.sum(secs).cast("long").alias("total_seconds"))
 
 
 def inpatient_status_by_duration(spark: SparkSession, base_dir: str) -> DataFrame:
