@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,12 +167,16 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], sk: str = "sk",
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+    # the range bounds are sampled from the input before it is shuffled; keep the input for the
+    # shuffle so it is computed once, and release it once the numbered rows are checkpointed
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
               .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order]))
     pid = F.spark_partition_id().cast("long")
     ranged = (ranged.withColumn("_pid", pid)
               .withColumn("_pos", F.monotonically_increasing_id() - pid * F.lit(1 << 33)))
     ranged = ranged.checkpoint(eager=True)
+    source.unpersist()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))

@@ -22,6 +22,7 @@ from wardbook.operators.load import assign_surrogate_keys, upsert_by_state
 from wardbook.operators.relational import broadcast_small
 from wardbook.plans.common import current_answers
 from wardbook.plans.patients import patient_versions
+from wardbook.session import checkpoint_dir
 from wardbook.sources.tables import Tables
 
 LAB_PANEL = 940
@@ -56,12 +57,16 @@ def lab_order_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lab request lines with test, patient key and unit keys; drafts matched to orders made later."""
     t = Tables(spark, base_dir)
     cut = ts_lit(LAST_LOAD)
-    answers = current_answers(t.observations).where(F.col("panel_id") == LAB_PANEL)
-    earlier_answers = current_answers(t.observations.where(F.col("updated_dttm") < cut)).where(
-        F.col("panel_id") == LAB_PANEL)
+    # request lines come from lab-panel answer rows only, so the panel filter reaches the scan
+    lab_rows = t.observations.where(F.col("panel_id") == LAB_PANEL)
+    answers = current_answers(lab_rows)
+    earlier_answers = current_answers(lab_rows.where(F.col("updated_dttm") < cut))
     orders = t.order_roles
-    loaded = request_lines(earlier_answers, orders.where(F.col("order_dttm") < cut).select("order_id"))
-    fresh = request_lines(answers, orders.select("order_id"))
+    # both sides are read twice by the state-aware merge (matched and unseen rows): materialise
+    # them once in the shared checkpoint folder
+    checkpoint_dir(spark)
+    loaded = request_lines(earlier_answers, orders.where(F.col("order_dttm") < cut).select("order_id")).checkpoint()
+    fresh = request_lines(answers, orders.select("order_id")).checkpoint()
     lines = upsert_by_state(loaded, fresh, REQUEST_KEY, "order_id", F.col("t.request_state") == "new")
     tests = t.form_variables.where(F.col("panel_id") == LAB_PANEL).select(
         "obj_id", F.col("var_nm").alias("test_name"), "unit_cd")

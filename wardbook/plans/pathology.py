@@ -39,7 +39,8 @@ def _unit_billing(orders: DataFrame, system_prefix_1: bool) -> DataFrame:
 def pathology_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pathology forms of all four types with billing, falling back to the other system."""
     t = Tables(spark, base_dir)
-    answers = current_answers(t.observations).where(F.col("panel_id") == PATHOLOGY_PANEL)
+    # forms are read from pathology-panel answer rows only, so the panel filter reaches the scan
+    answers = current_answers(t.observations.where(F.col("panel_id") == PATHOLOGY_PANEL))
     forms = answers.groupBy("order_id").agg(
         F.min("admission_id").alias("admission_id"), F.min("patient_id").alias("patient_id"),
         F.min("obs_dttm").alias("form_dttm"),
@@ -74,7 +75,7 @@ PATHOLOGY_FORMS_SQL = f"""
 WITH a AS (SELECT *, CASE WHEN obs_value_long_ind = 'y' THEN obs_value_long ELSE obs_value END AS answer_text FROM (
   SELECT o.*, row_number() OVER (PARTITION BY order_id, obj_id ORDER BY updated_dttm DESC, obs_value DESC NULLS LAST,
       patient_id, admission_id, panel_id, obs_dttm, obs_value_long_ind, obs_value_long, request_ref, status_cd) AS rn_cur
-  FROM observations o) WHERE rn_cur = 1 AND lower(trim(status_cd)) <> 'cancelled' AND panel_id = 930),
+  FROM observations o WHERE panel_id = 930) WHERE rn_cur = 1 AND lower(trim(status_cd)) <> 'cancelled'),
 cb AS (SELECT code, arg_max(label, pos) AS label FROM (
   SELECT unnest(regexp_extract_all(param_script, '\\$VAL_OPTION\\["([^"]*)"\\]\\s*=\\s*"([^"]*)";', 1)) AS code,
          unnest(regexp_extract_all(param_script, '\\$VAL_OPTION\\["([^"]*)"\\]\\s*=\\s*"([^"]*)";', 2)) AS label,
