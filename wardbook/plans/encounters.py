@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.plans.common import done_order_rows, current_order_rows
+from wardbook.functions.scalar import clean_lower
+from wardbook.plans.common import DONE_ORDER_STATUSES, current_order_rows
 from wardbook.plans.pharmacy import dispense_headers_frame
-from wardbook.plans.stays import inpatient_status_frame, stay_seconds_frame
+from wardbook.plans.stays import inpatient_status_frame
 from wardbook.sources.tables import Tables
 
 
@@ -19,19 +20,20 @@ def encounter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     so the joins are one-to-one on the admission key.
     """
     t = Tables(spark, base_dir)
-    status = inpatient_status_frame(t.admissions, t.stay_segments, t.org_units).select(
-        "admission_id", "patient_id", "stay_ind")
-    stay = stay_seconds_frame(t.stay_segments).select("admission_id", "total_seconds")
-    rows = t.order_roles
-    price = current_order_rows(rows).groupBy("order_id").agg(F.max("price").alias("_price"))
-    done = done_order_rows(rows).groupBy("order_id").agg(F.min("admission_id").alias("admission_id"))
-    service = (done.join(price, "order_id").groupBy("admission_id")
-               .agg(F.sum("_price").alias("service_amount")))
+    status = inpatient_status_frame(t.admissions, t.stay_segments, t.org_units, with_seconds=True).select(
+        "admission_id", "patient_id", "stay_ind", "total_seconds")
+    # one pass over the current order rows: price over all of an order's rows, done-ness and
+    # the admission from its final or verified rows
+    is_done = clean_lower("status_cd").isin(DONE_ORDER_STATUSES)
+    per_order = current_order_rows(t.order_roles).groupBy("order_id").agg(
+        F.max("price").alias("_price"), F.max(is_done).alias("_done"),
+        F.min(F.when(is_done, F.col("admission_id"))).alias("admission_id"))
+    service = per_order.where("_done").groupBy("admission_id").agg(F.sum("_price").alias("service_amount"))
     drug = dispense_headers_frame(t.dispense_lines).groupBy("admission_id").agg(
         F.sum("billed_amount").alias("drug_amount"))
     lab = (t.observations.where(F.col("panel_id") == 940).select("admission_id", "order_id").distinct()
            .groupBy("admission_id").agg(F.count(F.lit(1)).alias("lab_fills")))
-    out = (status.join(stay, "admission_id", "left").join(service, "admission_id", "left")
+    out = (status.join(service, "admission_id", "left")
            .join(drug, "admission_id", "left").join(lab, "admission_id", "left"))
     return out.select(
         "admission_id", "patient_id", "stay_ind",

@@ -18,6 +18,7 @@ from wardbook.operators.extract import target_slice as extract_target_slice
 from wardbook.operators.keys import top_rank
 from wardbook.operators.quality import daily_volume, reconcile_counts
 from wardbook.operators.load import MODIFIED, INSERTED, rows_not_in, upsert
+from wardbook.operators.relational import broadcast_small
 from wardbook.plans.common import (DEAD_STATUSES, DONE_ORDER_STATUSES, clinical_admissions,
                                    counting_wards, live_segments)
 from wardbook.sources.tables import Tables
@@ -28,17 +29,28 @@ EIGHT_HOURS = 8 * 3600
 # ---------------------------------------------------------------- inpatient flag
 
 
-def inpatient_status_frame(adm: DataFrame, segs: DataFrame, orgs: DataFrame) -> DataFrame:
-    """'y' when a clinical admission has a live segment in a census ward other than the transit ward."""
+def segment_facts(segs: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Per admission with a live segment, in one aggregation: whether a live segment lies in a
+    counting census ward, and the total live stay in whole seconds (negatives and open stays as 0;
+    exact copies once)."""
+    wards = broadcast_small(counting_wards(orgs).withColumn("_ward", F.lit(True)))
+    secs = F.greatest(F.coalesce(seconds_between("start_dttm", "stop_dttm"), F.lit(0)), F.lit(0))
+    return (live_segments(segs).join(wards, "in_org_id", "left").groupBy("admission_id")
+            .agg(F.max(F.coalesce("_ward", F.lit(False))).alias("_hit"),
+                 F.sum(secs).cast("long").alias("total_seconds")))
+
+
+def inpatient_status_frame(adm: DataFrame, segs: DataFrame, orgs: DataFrame,
+                           with_seconds: bool = False) -> DataFrame:
+    """'y' when a clinical admission has a live segment in a census ward other than the transit
+    ward; ``with_seconds`` adds the admission's total live stay (0 without segments)."""
     clin = clinical_admissions(adm, orgs)
-    wards = counting_wards(orgs)
-    counted = (segs.where(~clean_lower("status_cd").isin("nullified", "reserved"))
-               .join(F.broadcast(wards), "in_org_id", "left_semi")
-               .select("admission_id").distinct().withColumn("_hit", F.lit(True)))
-    return (clin.join(counted, "admission_id", "left")
-            .select("admission_id", "patient_id", "admission_dttm",
-                    F.when(F.col("_hit"), "y").otherwise("n").alias("stay_ind"),
-                    F.col("stay_ind").alias("stay_ind_admission"), "source_flag"))
+    out = (clin.join(segment_facts(segs, orgs), "admission_id", "left")
+           .select("admission_id", "patient_id", "admission_dttm",
+                   F.when(F.col("_hit"), "y").otherwise("n").alias("stay_ind"),
+                   F.col("stay_ind").alias("stay_ind_admission"), "source_flag",
+                   F.coalesce("total_seconds", F.lit(0)).cast("long").alias("total_seconds")))
+    return out if with_seconds else out.drop("total_seconds")
 
 
 def inpatient_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,11 +82,7 @@ def stay_seconds_frame(segs: DataFrame) -> DataFrame:
 def inpatient_status_by_duration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stay flag variant: a total live stay of eight hours or more also counts."""
     t = Tables(spark, base_dir)
-    segs = t.stay_segments
-    base = inpatient_status_frame(t.admissions, segs, t.org_units)
-    dur = stay_seconds_frame(segs).select("admission_id", "total_seconds")
-    out = base.join(dur, "admission_id", "left").withColumn(
-        "total_seconds", F.coalesce("total_seconds", F.lit(0)).cast("long"))
+    out = inpatient_status_frame(t.admissions, t.stay_segments, t.org_units, with_seconds=True)
     return out.select("admission_id", "patient_id", "total_seconds",
                       F.when((F.col("stay_ind") == "y") | (F.col("total_seconds") >= EIGHT_HOURS), "y")
                       .otherwise("n").alias("stay_ind"))
