@@ -4,7 +4,7 @@ milestones with dimension keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower, date_lit, hour_slot, shift_days, ts_lit, valid_nik
@@ -35,8 +35,8 @@ def appointment_queue_frame(t: Tables) -> DataFrame:
     numbers = latest_patient_rows(t.patient_feed).select("patient_id", F.col("medical_no").alias("visit_no"))
     v = visits.select("admission_id", "patient_id", "admission_dttm", "org_id", "payplan_id").join(
         numbers, "patient_id", "left").withColumn("visit_date", F.to_date("admission_dttm"))
-    latest_visit = v.groupBy("patient_id", "admission_dttm").agg(F.max("admission_id").alias("_top"))
-    v = v.join(latest_visit, ["patient_id", "admission_dttm"]).where(F.col("admission_id") == F.col("_top"))
+    top = F.max("admission_id").over(Window.partitionBy("patient_id", "admission_dttm"))
+    v = v.withColumn("_top", top).where(F.col("admission_id") == F.col("_top"))
     group = ["visit_no", "org_id", "visit_date"]
     bookings = (t.appointments.where(clean_lower("status_cd") != "cancelled")
                 .select("appointment_id", F.trim("medical_no").alias("visit_no"), "org_id",
@@ -48,12 +48,11 @@ def appointment_queue_frame(t: Tables) -> DataFrame:
         F.min("created_dttm").alias("_min_created_dttm"))
     best = (bookings.join(stats, group).where(_first_ranked("queue_no") & _first_ranked("created_dttm"))
             .select(*group, "appointment_id", "appointment_dttm", "queue_no", "doctor_id"))
-    booked = v.join(best, group)
-    walk_ins = v.join(stats.select(*group), group, "left_anti")
-    for c, typ in (("appointment_id", "bigint"), ("appointment_dttm", "timestamp_ntz"), ("queue_no", "int"),
-                   ("doctor_id", "bigint")):
-        walk_ins = walk_ins.withColumn(c, F.lit(None).cast(typ))
-    kept = booked.unionByName(walk_ins.select(*booked.columns))
+    # each visit meets its group's flag and first-ranked bookings once: a visit with bookings
+    # keeps those rows (none if the rankings disagree), a visit without bookings is a walk-in
+    flags = stats.select(*group, F.lit(True).alias("_has_bookings"))
+    joined = v.join(flags, group, "left").join(best, group, "left")
+    kept = joined.where(F.col("appointment_id").isNotNull() | F.col("_has_bookings").isNull())
     walk_in = F.col("appointment_id").isNull()
     slot_ts = F.coalesce(F.col("appointment_dttm"), F.col("admission_dttm"))
     return kept.select(

@@ -4,7 +4,7 @@ backfills of daily counts and approximate distinct-patient counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower, collapse_blanks, date_lit, ts_lit
@@ -162,9 +162,9 @@ def ward_visit_time_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     inpatient = t.admissions.where(F.col("admission_type") == "IP").select("admission_id")
     visits = done_orders(t.order_roles).where("visit").join(inpatient, "admission_id", "left_semi")
-    first = visits.groupBy("admission_id").agg(F.min(F.struct("order_time", "order_id")).alias("_f"))
-    visits = visits.join(first, "admission_id", "left").withColumn(
-        "_first", (F.col("_f.order_time") == F.col("order_time")) & (F.col("_f.order_id") == F.col("order_id")))
+    # the admission's first visit order, by a window over its visit orders (few per admission)
+    first = F.row_number().over(Window.partitionBy("admission_id").orderBy("order_time", "order_id")) == 1
+    visits = visits.withColumn("_first", first)
     secs = F.hour("order_time") * 3600 + F.minute("order_time") * 60 + F.second("order_time")
     return visits.groupBy(F.col("report_date").alias("visit_date")).agg(
         F.count(F.when(secs < 36000, 1)).alias("before_10"),
