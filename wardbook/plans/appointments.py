@@ -106,15 +106,17 @@ def upcoming_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
     bookings = t.appointments.where(
         (F.to_date("appointment_dttm") == tomorrow) & (F.col("payplan_id") == PUBLIC_INSURANCE)
         & (clean_lower("status_cd") != "cancelled"))
+    # per medical number, the smallest patient id and that patient's cleansed national id, in one pass
     latest = latest_patient_rows(t.patient_feed)
-    by_number = latest.groupBy("medical_no").agg(F.min("patient_id").alias("patient_id"))
-    nik = latest.select("patient_id", valid_nik("nik").alias("nik"))
+    by_number = latest.groupBy("medical_no").agg(
+        F.min(F.struct("patient_id", valid_nik("nik").alias("nik"))).alias("_p")).select(
+        "medical_no", F.col("_p.patient_id").alias("patient_id"), F.col("_p.nik").alias("nik"))
     card = (t.admissions.where(F.col("admission_dttm") < ts_lit(UPCOMING_AS_OF))
             .select("patient_id", F.trim("card_no").alias("card_no")).where(F.length("card_no") == 13)
             .groupBy("patient_id").agg(F.max("card_no").alias("card_no")))
     b = bookings.select("appointment_id", F.trim("medical_no").alias("medical_no"), "appointment_dttm", "org_id",
                         F.col("employee_id").alias("doctor_id"))
-    return (b.join(by_number, "medical_no", "left").join(nik, "patient_id", "left").join(card, "patient_id", "left")
+    return (b.join(by_number, "medical_no", "left").join(card, "patient_id", "left")
             .select("appointment_id", "patient_id", "appointment_dttm", "org_id", "doctor_id", "nik", "card_no"))
 
 

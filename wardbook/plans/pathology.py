@@ -5,7 +5,7 @@ each form.
 A form is one fill of the pathology panel.  Its billing is the latest done
 order of the pathology unit on the same admission, taken from the first
 system; where the first system has none, the second system's order fills the
-gap (a cascading fallback, so a form is billed at most once).
+gap (a fallback, so a form is billed at most once).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.forms import build_codebook
 from wardbook.operators.keys import latest_per_key
-from wardbook.operators.relational import broadcast_small, fill_from
+from wardbook.operators.relational import broadcast_small
 from wardbook.plans.common import current_answers, done_order_rows
 from wardbook.sources.tables import Tables
 
@@ -25,15 +25,21 @@ SPECIMEN_QUESTION = 5301
 BILL_COLUMNS = ["billing_order_id", "bill_id", "price", "bill_source"]
 
 
-def _unit_billing(orders: DataFrame, system_prefix_1: bool) -> DataFrame:
-    sys1 = F.col("order_id").startswith("00")
-    rows = orders.where((F.col("org_id") == PATHOLOGY_UNIT) & (sys1 if system_prefix_1 else ~sys1))
+def unit_billing(orders: DataFrame) -> DataFrame:
+    """Per (admission, system): the latest done pathology-unit order with its bill and price.
+
+    Both systems in one pass; the system is read from the order id prefix.
+    """
+    rows = orders.where(F.col("org_id") == PATHOLOGY_UNIT)
     per_order = rows.groupBy("order_id").agg(
         F.min("admission_id").alias("admission_id"), F.max("price").alias("price"),
         F.max("bill_id").alias("bill_id"), F.max("order_dttm").alias("order_dttm"))
-    latest = latest_per_key(per_order, ["admission_id"], [F.col("order_dttm").desc(), F.col("order_id").desc()])
-    return latest.select("admission_id", F.col("order_id").alias("billing_order_id"), "bill_id", "price",
-                         F.lit("system1" if system_prefix_1 else "system2").alias("bill_source"))
+    per_order = per_order.withColumn(
+        "bill_source", F.when(F.col("order_id").startswith("00"), "system1").otherwise("system2"))
+    latest = latest_per_key(per_order, ["admission_id", "bill_source"],
+                            [F.col("order_dttm").desc(), F.col("order_id").desc()])
+    return latest.select("admission_id", "bill_source", F.col("order_id").alias("billing_order_id"), "bill_id",
+                         "price")
 
 
 def pathology_forms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,11 +55,16 @@ def pathology_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = broadcast_small(build_codebook(t.form_variables).where(F.col("obj_id") == SPECIMEN_QUESTION)
                              .select(F.col("code").alias("_specimen"), F.col("label").alias("form_type")))
     forms = forms.join(labels, "_specimen", "left").drop("_specimen")
-    done = done_order_rows(t.order_roles)
-    billed = forms.join(_unit_billing(done, True), "admission_id", "left")
-    return fill_from(billed, _unit_billing(done, False), ["admission_id"], BILL_COLUMNS,
-                     missing=lambda c: F.col("bill_source").isNull()).select(
-        "order_id", "admission_id", "patient_id", "form_type", "form_dttm", *BILL_COLUMNS)
+    # one row per admission holding both systems' billing; the first system's wins, the
+    # second fills in where the first has none
+    billing = unit_billing(done_order_rows(t.order_roles))
+    both = billing.groupBy("admission_id").agg(*[
+        F.max(F.when(F.col("bill_source") == src, F.struct(*BILL_COLUMNS))).alias(src)
+        for src in ("system1", "system2")])
+    chosen = F.coalesce(F.col("system1"), F.col("system2"))
+    return forms.join(both, "admission_id", "left").select(
+        "order_id", "admission_id", "patient_id", "form_type", "form_dttm",
+        *[chosen[c].alias(c) for c in BILL_COLUMNS])
 
 
 def _billing_sql(prefix_test: str, source: str) -> str:

@@ -12,7 +12,7 @@ from wardbook.operators.graph import connected_components
 from wardbook.operators import quality
 from wardbook.operators.load import (INSERTED, MODIFIED, UNCHANGED, assign_surrogate_keys, diff, upsert,
                                      versions_from_history)
-from wardbook.operators.relational import asof_join, exclude_keys
+from wardbook.operators.relational import asof_join, broadcast_small
 from wardbook.plans.common import PATIENT_TRACKED, latest_patient_rows, non_clinical_units, reuse
 from wardbook.sources.tables import Tables
 
@@ -254,10 +254,15 @@ def test_patient_exclusion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits without those of test patients (patients seen at non-clinical units); unknown numbers kept."""
     t = Tables(spark, base_dir)
     numbers = latest_patient_rows(t.patient_feed).select("patient_id", F.trim("medical_no").alias("medical_no"))
-    visits = t.admissions.select("admission_id", "patient_id", "org_id").join(numbers, "patient_id", "left")
-    blocked = visits.join(non_clinical_units(t.org_units), "org_id", "left_semi").select("medical_no")
-    return exclude_keys(visits, blocked, "medical_no", keep_null=True).select(
-        "admission_id", "patient_id", "medical_no")
+    units = broadcast_small(non_clinical_units(t.org_units).withColumn("_test_unit", F.lit(True)))
+    visits = (t.admissions.select("admission_id", "patient_id", "org_id").join(numbers, "patient_id", "left")
+              .join(units, "org_id", "left"))
+    # a medical number is blocked when any visit carrying it was at a non-clinical unit; one pass
+    # over the visits, grouped by number (a number belongs to few patients)
+    blocked = F.max(F.coalesce("_test_unit", F.lit(False))).over(Window.partitionBy("medical_no"))
+    return (visits.withColumn("_blocked", blocked)
+            .where(F.col("medical_no").isNull() | ~F.col("_blocked"))
+            .select("admission_id", "patient_id", "medical_no"))
 
 
 TEST_PATIENT_EXCLUSION_SQL = f"""
