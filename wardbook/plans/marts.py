@@ -55,9 +55,10 @@ def daily_kpi_frame(t: Tables, start: str = KPI_START, end: str = KPI_END) -> Da
         (F.col("payplan_id") == PUBLIC_INSURANCE).alias("insured"),
         (F.col("payplan_id") != PUBLIC_INSURANCE).alias("uninsured"))
     adm_counts = _daily_flags(live, ["outpatient", "emergency", "insured", "uninsured"])
-    census = (census_frame(t.admissions, start, end).groupBy("census_date", "org_id")
-              .agg(F.countDistinct("admission_id").alias("n"))
-              .groupBy(F.col("census_date").alias("report_date")).agg(F.sum("n").alias("total"))
+    # admission ids are unique and each admission has one ward, so the census has one row per
+    # (day, admission): the day's total over wards is a plain count
+    census = (census_frame(t.admissions, start, end).groupBy(F.col("census_date").alias("report_date"))
+              .agg(F.count(F.lit(1)).alias("total"))
               .select("report_date", F.lit("inpatient").alias("indicator"), "total"))
     dispensed = (t.dispense_lines.where((F.col("line_type") == "dispense") & (clean_lower("status_cd") == "final"))
                  .groupBy("prescription_id").agg(F.to_date(F.min("dispense_dttm")).alias("report_date"))

@@ -237,7 +237,8 @@ def census_frame(adm: DataFrame, start: str = CENSUS_START, end: str = CENSUS_EN
 def inpatient_census_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily census of inpatient admissions per ward over the first quarter of 2026."""
     cen = census_frame(Tables(spark, base_dir).admissions)
-    return cen.groupBy("census_date", "org_id").agg(F.countDistinct("admission_id").alias("patient_count"))
+    # one census row per (day, admission): admission ids are unique, so distinct admissions = rows
+    return cen.groupBy("census_date", "org_id").agg(F.count(F.lit(1)).alias("patient_count"))
 
 
 CENSUS_SQL = """
