@@ -43,7 +43,7 @@ def merge_counts(spark: SparkSession, batch: DataFrame, batch_id: int, pairs_dir
     # one file per day and batch: the pairs are clustered by day before the write
     pairs = fill_pairs(batch).repartition("count_date")
     write_version(pairs, pairs_dir, batch_id, column="batch_id", sub_partitions=["count_date"])
-    all_pairs = spark.read.parquet(pairs_dir)
+    all_pairs = spark.read.schema("count_date date, order_id bigint, batch_id bigint").parquet(pairs_dir)
     # the days this batch touched: at most one per day of the batch's event times, so a bounded list
     days = [r.count_date for r in all_pairs.where(F.col("batch_id") == batch_id)
             .select("count_date").distinct().collect()]
