@@ -247,3 +247,14 @@ def test_versions_match_a_plain_ordered_scan(spark):
             nxt = opened[i + 1][0] if i + 1 < len(opened) else None
             expected.append((key, v, ts, nxt, 0 if nxt else 1))
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_versions_do_not_depend_on_the_bucket_size(spark):
+    rnd = random.Random(8)
+    base = T(2026, 1, 1)
+    hist = [(rnd.randint(1, 3), rnd.choice(["A", "B"]), base + dt.timedelta(minutes=rnd.randint(0, 4000)))
+            for _ in range(150)]
+    df = spark.createDataFrame(hist, "id int, v string, ts timestamp_ntz")
+    by_day = rows(versions_from_history(df, ["id"], ["v"], "ts"))
+    by_hour = rows(versions_from_history(df, ["id"], ["v"], "ts", bucket="hour"))
+    assert by_day == by_hour

@@ -188,7 +188,7 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str], sk: str = "sk",
 
 def versions_from_history(history: DataFrame, keys: Sequence[str], tracked: Sequence[str],
                           ts: str, valid_from: str = "valid_from", valid_to: str = "valid_to",
-                          current: str = "is_current") -> DataFrame:
+                          current: str = "is_current", bucket: str = "day") -> DataFrame:
     """Type-2 versions from a change history (one row per change event).
 
     Exact copies count once.  Per key, rows are ordered by ``ts`` and then by
@@ -196,13 +196,14 @@ def versions_from_history(history: DataFrame, keys: Sequence[str], tracked: Sequ
     tracked values differ from the previous row's.  ``valid_to`` is the next
     version's ``valid_from``; the last version is current.
 
-    The "previous row" and "next version" lookups are split by day: windows
-    run per (key, day), and the row before a day's first row comes from a
-    small table holding each (key, day)'s last row, itself looked up by a
-    window per key over days.  A key with a huge history is therefore spread
-    over its days instead of being ordered in a single task.
+    The "previous row" and "next version" lookups are split by time bucket
+    (``bucket``: a ``date_trunc`` unit, a day by default): windows run per
+    (key, bucket), and the row before a bucket's first row comes from a small
+    table holding each (key, bucket)'s last row, itself looked up by a window
+    per key over buckets.  A key with a huge history is therefore spread over
+    its buckets instead of being ordered in a single task.
     """
-    rows = history.select(*keys, *tracked, ts).distinct().withColumn("_day", F.to_date(ts))
+    rows = history.select(*keys, *tracked, ts).distinct().withColumn("_day", F.date_trunc(bucket, ts))
     order = [F.col(ts).asc()] + [F.col(c).asc_nulls_first() for c in tracked]
     in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
     packed = F.struct(*[F.col(c) for c in [ts, *tracked]])
