@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from wardbook.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, node: str = "node", token: str = "token",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
     """Label each node of a node-token graph with the smallest node of its component.
 
     ``edges`` has one row per (node, token) link; nodes must be orderable.
-    Returns ``(node, component)``.
+    Returns ``(node, component)``.  Rounds go on until no label changes, so
+    chains of any length end in one component.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     e = edges.select(F.col(node).alias("n"), F.col(token).alias("t")).distinct().checkpoint(eager=True)
     labels = e.select("n").distinct().withColumn("lbl", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         tok = e.join(labels, "n").groupBy("t").agg(F.min("lbl").alias("tl"))
         hooked = (e.join(tok, "t").groupBy("n").agg(F.min("tl").alias("nl"))
                   .join(labels, "n", "right")
@@ -39,8 +40,6 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
         changed = (jumped.alias("a").join(labels.alias("b"), "n")
                    .where(F.col("a.lbl") != F.col("b.lbl")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
     return labels.select(F.col("n").alias(node), F.col("lbl").alias("component"))
 
 

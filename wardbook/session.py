@@ -67,18 +67,21 @@ def apply_settings(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and job state.
 
-    The cluster names it in ``spark.checkpoint.dir``; that setting wins.  Only
-    a session without it (a unit test, a laptop run) gets a fresh folder of
-    its own.
+    The cluster names it in ``spark.checkpoint.dir``.  A local session without
+    the setting gets a folder of its own, once; on a cluster the setting is
+    required, as executors cannot see one another's local folders.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if not configured and current.isDefined():
+        return current.get()
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="wardbook-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(configured)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="wardbook-")
+    if current.isEmpty():
+        context.setCheckpointDir(configured)
     return configured
 
 
