@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.partition import broadcast_counted
 from wardbook.llm.words import ngrams, slices, words
 from wardbook.operators.graph import connected_components
 from wardbook.session import checkpoint_dir
@@ -25,7 +26,6 @@ from wardbook.session import checkpoint_dir
 VALUES, BAND = 128, 4
 STEPS = (16, 32, 64, VALUES)
 PART_BYTES, PART_TEXTS = 4 << 20, 1000
-BROADCAST_ROWS = 1_000_000
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -134,11 +134,6 @@ def _compared(size: int, threshold: float, tolerance: float):
     return run
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """A stored table of a few numbers a row, broadcast when its counted rows are few enough."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                       threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
     """One row per document: ``(id, class_id, links, copies)``.
@@ -172,7 +167,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .select("node", "lowest", "component", "parts",
                       F.pmod(F.xxhash64("node", F.lit("part")), "parts").cast("int").alias("part"))
               .checkpoint())
-    pairs = (texts.join(_small(placed), ["node"]).where("id <=> lowest")
+    pairs = (texts.join(broadcast_counted(placed), ["node"]).where("id <=> lowest")
              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
              .select("node", "text", "part", "component", F.least("part", "other").alias("low"),
                      F.greatest("part", "other").alias("high")))
