@@ -127,7 +127,7 @@ def matches(terms: np.ndarray, starts: np.ndarray, places: np.ndarray, first: np
 
 def _searched(block, slop: int, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = block.value
+        wanted = Phrases(*block.value)
         for batch in batches:
             for row in range(batch.num_rows):
                 part = batch.slice(row, 1)
@@ -180,7 +180,7 @@ def search(index: DataFrame, items: DataFrame, item_col: str = "item_id", text_c
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect()
         wanted = index.sparkSession.sparkContext.broadcast(
-            phrases([r.item for r in block], [r.text for r in block], size))
+            tuple(phrases([r.item for r in block], [r.text for r in block], size)))
         last = number == blocks - 1
         index = index.mapInArrow(
             _searched(wanted, slop, last),
