@@ -139,6 +139,8 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
 
     row = (rows.where(draw < share).repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
            .mapInArrow(run, "weights binary, slope double, shift double").first())
+    if row is None:
+        return Model(np.zeros(FEATURES, np.float32), 1.0, 0.0)
     return Model(np.frombuffer(row.weights, np.float32), row.slope, row.shift)
 
 
