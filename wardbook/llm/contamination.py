@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm.partition import broadcast_counted
 from wardbook.llm.words import slices, words
+from wardbook.session import checkpoint_dir
 
 BLOCK_BYTES = 4 << 20
 MATCHES = pa.list_(pa.struct([("text", pa.int32()), ("item", pa.string())]))
@@ -197,3 +199,12 @@ def contaminated_documents(spark, base_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("exact").cast("bigint").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("exact"), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near").cast("bigint").alias("n_near_items"))
+
+
+def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without any exact benchmark window; rows are told apart by id and text."""
+    checkpoint_dir(docs.sparkSession)
+    key = F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
+    found = search(positional_index(docs.select(key.alias("key"), F.col(text_col)), "key", text_col), items)
+    hit = found.where("n_hit > 0").select(F.col("id").alias("_hit")).distinct().checkpoint()
+    return docs.join(broadcast_counted(hit), key == F.col("_hit"), "left_anti")
