@@ -83,16 +83,24 @@ def _scored(order: int):
             answers = answers.sort_by("bucket")
             totals = np.concatenate([_values(x.as_py(), 8) for x in answers["totals"]]).astype(np.int64)
             by_length = ending_grams(found, order)
-            known = np.unique(np.concatenate([np.zeros(1, np.uint64)] + [g[there] for g, there in by_length]))
-            text = np.repeat(np.arange(len(lengths)), lengths)
+            text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+            keys = np.concatenate([grams[there] for grams, there in by_length])
+            texts_of = np.concatenate([text[there] for _, there in by_length])
+            sorting = np.argsort(keys, kind="stable")  # texts stay in order within each n-gram
+            keys, texts_of = keys[sorting], texts_of[sorting]
+            new = np.r_[True, keys[1:] != keys[:-1]]
+            run = np.flatnonzero(new | np.r_[True, texts_of[1:] != texts_of[:-1]])
+            own = np.diff(np.r_[run, len(keys)])
+            elsewhere = np.empty(len(keys), np.int64)
+            elsewhere[sorting] = np.repeat(totals[1:][np.cumsum(new)[run] - 1] - own, own)
             others = totals[0] - lengths[text]
             context = others  # how often the words before occur in other documents
             score = -np.log10(np.maximum(others, 1))
-            for n, (grams, there) in enumerate(by_length, 1):
-                entry = np.searchsorted(known, grams[there])
-                _, own, times = np.unique(entry * len(lengths) + text[there], return_inverse=True, return_counts=True)
+            at = 0
+            for _, there in by_length:
                 count = np.zeros(len(score), np.int64)
-                count[there] = totals[entry] - times[own]
+                count[there] = elsewhere[at:at + there.sum()]
+                at += there.sum()
                 seen = count > 0
                 score[there & ~seen] += np.log10(ALPHA)
                 score[seen] = np.log10(count[seen] / context[seen])
