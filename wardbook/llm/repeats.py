@@ -126,8 +126,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chunks = texts.select("key", "text").mapInArrow(_chunked, "key bigint, digest bigint, place bigint, length int")
     repeated = (chunks.groupBy("digest").agg(F.min("key").alias("keeper"), F.max("key").alias("other"),
                                              F.max(F.col("place") % 2).alias("again"))
-                .where("keeper < other or again = 1").select("digest", "keeper"))
-    found = (chunks.join(repeated, "digest")
+                .where("keeper < other or again = 1").select("digest", "keeper").checkpoint())
+    found = (chunks.join(broadcast_counted(repeated), "digest")
              .groupBy("key").agg(F.sum("length").alias("bytes"), F.collect_set(F.struct(
                  F.expr("place div 2").alias("start"), F.col("length").cast("bigint").alias("length"),
                  (F.expr("place % 2 = 1") | (F.col("key") != F.col("keeper"))).alias("gone"))).alias("chunks"))
