@@ -9,6 +9,8 @@ turn them back.  Everything is a column expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ IP = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)"
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\w-])"
 PHONE = r"(?<![\w+(])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-ANY = "|".join([EMAIL, IP, DATE, PHONE, CARD])
+ANY = rf"(?<!\w)(?:{EMAIL}|(?=[\d+(])(?:{IP}|{DATE}|{PHONE}|{CARD}))"  # most places in a text fail at once
 
 
 def _number(text: Column) -> Column:
@@ -50,6 +52,11 @@ def permuted(values: Column, ranges: Column, key: str, kind: str, back: bool = F
     return F.aggregate(turns, values, one_round)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _characters(text: Column) -> Column:
     return F.filter(F.split(text, ""), lambda c: c != "")
 
@@ -57,8 +64,9 @@ def _characters(text: Column) -> Column:
 def _filled(template: Column, pattern: str, symbols: Column) -> Column:
     """``template`` with its characters that match ``pattern`` replaced by ``symbols`` in turn."""
     places = F.filter(F.sequence(F.lit(1), F.char_length(template)), lambda i: template.substr(i, F.lit(1)).rlike(pattern))
-    return F.array_join(F.transform(_characters(template), lambda c, i: F.when(
-        c.rlike(pattern), F.get(symbols, F.array_position(places, (i + 1).cast("int")).cast("int") - 1)).otherwise(c)), "")
+    return _bound(F.struct(places.alias("places"), symbols.alias("symbols")), lambda new: F.array_join(F.transform(
+        _characters(template), lambda c, i: F.when(c.rlike(pattern), F.get(
+            new["symbols"], F.array_position(new["places"], (i + 1).cast("int")).cast("int") - 1)).otherwise(c)), ""))
 
 
 def _digits(text: Column) -> Column:
@@ -70,8 +78,9 @@ def card_pseudonym(card: Column, key: str, back: bool = False) -> Column:
     digits = F.regexp_replace(card, r"\D", "")
     inner = _digits(digits.substr(F.lit(2), F.char_length(digits) - 2))
     body = F.concat(digits.substr(1, 1), F.array_join(permuted(inner, F.transform(inner, lambda _: F.lit(10)), key, "card", back), ""))
-    right = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(body, d.cast("string"))))
-    whole = F.concat(body, F.get(right, F.lit(0)).cast("string"))
+    whole = _bound(body, lambda body: F.get(F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
+        lambda number: F.call_function("luhn_check", number)), F.lit(0)))
     return F.when(F.call_function("luhn_check", digits), _filled(card, r"\d", _characters(whole))).otherwise(card)
 
 
@@ -98,7 +107,8 @@ def date_pseudonym(date: Column, key: str, back: bool = False) -> Column:
     day = F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
     high, low = DAY_RANGES
     moved = permuted(F.array(_number(F.floor(day / low)), _number(day % low)), F.array(F.lit(high), F.lit(low)), key, "date", back)
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(moved, F.lit(0)) * low + F.get(moved, F.lit(1))).cast("int"))
+    new = _bound(moved, lambda m: F.date_add(
+        F.lit(FIRST_DAY).cast("date"), (F.get(m, F.lit(0)) * low + F.get(m, F.lit(1))).cast("int")))
     return F.when((day >= 0) & (day < high * low), F.when(pattern == "yyyy-MM-dd", F.date_format(new, "yyyy-MM-dd"))
                   .otherwise(F.date_format(new, "dd.MM.yyyy"))).otherwise(date)
 
