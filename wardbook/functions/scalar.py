@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number written with '.' as the point and an optional leading minus.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A national identity number: exactly sixteen ASCII digits.
-NIK_TEXT = r"^[0-9]{16}$"
+NIK_TEXT = r"^[0-9]{16}\z"
 # The date some source systems write for "unknown".
 MARKER_TS = "1000-01-01 00:00:00"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # One option statement: $VAL_OPTION["code"] = "label";  (blanks around '=' optional)
 OPTION_STATEMENT = r'\$VAL_OPTION\["([^"]*)"\]\s*=\s*"([^"]*)";'
-WHOLE_NUMBER = r"^[0-9]+$"
+WHOLE_NUMBER = r"^[0-9]+\z"
 
 
 def option_arrays(script) -> tuple[Column, Column]:
@@ -50,9 +50,9 @@ def decode_choice(text: Column, statements: Column) -> Column:
     """Positional decoding: label of the (k+1)-th statement, k the number before any '^';
     ': ' plus the note after '^' is appended; NULL when k is not a whole number or out of range."""
     k = F.trim(F.substring_index(text, "^", 1))
-    idx = F.when(k.rlike(WHOLE_NUMBER), k.try_cast("int") + 1)
+    idx = F.when(k.rlike(WHOLE_NUMBER), F.try_add(k.try_cast("int"), F.lit(1)))
     label = F.try_element_at(statements, idx)
-    note = F.when(text.contains("^"), F.substring(text, F.instr(text, "^") + 1, 1 << 30))
+    note = F.when(text.contains("^"), F.substr(text, F.instr(text, "^") + 1))
     return F.when(note.isNotNull() & label.isNotNull(), F.concat(label, F.lit(": "), note)).otherwise(label)
 
 
@@ -67,7 +67,7 @@ def decode_with_note(part: Column, options: Column) -> Column:
     is appended as ' : note'."""
     code = F.trim(F.substring_index(part, "^", 1))
     label = F.coalesce(lookup(options, code), F.concat(F.lit("Unknown("), code, F.lit(")")))
-    note = F.substring(part, F.instr(part, "^") + 1, 1 << 30)
+    note = F.substr(part, F.instr(part, "^") + 1)
     return F.when(part.contains("^"), F.concat(label, F.lit(" : "), note)).otherwise(label)
 
 
@@ -77,7 +77,7 @@ def decode_pairs(text: Column, options: Column) -> Column:
 
     def one(p):
         code = F.trim(F.substring_index(p, "^", 1))
-        count = F.when(p.contains("^"), F.substring(p, F.instr(p, "^") + 1, 1 << 30)).otherwise(F.lit(""))
+        count = F.when(p.contains("^"), F.substr(p, F.instr(p, "^") + 1)).otherwise(F.lit(""))
         return F.concat(F.coalesce(lookup(options, code), code), F.lit(" = "), count)
     return F.array_join(F.transform(parts, one), ", ")
 
@@ -102,9 +102,14 @@ def last_json_field(text: Column, field: str) -> Column:
 BODY_ROWS_SCHEMA = "struct<body: array<array<string>>>"
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether nothing follows the first JSON value; the parser itself stops reading behind it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def json_body_rows(text: Column) -> Column:
     """Items of the ``body`` array of a JSON object as an array of string arrays; NULL if unparseable."""
-    return F.from_json(text, BODY_ROWS_SCHEMA)["body"]
+    return F.when(is_one_json_value(text), F.from_json(text, BODY_ROWS_SCHEMA)["body"])
 
 
 def map_terminology(df: DataFrame, mapping: DataFrame, keys: list[str], code_col: str,

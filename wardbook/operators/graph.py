@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, node: str = "node", token: str = "tok
     return labels.select(F.col("n").alias(node), F.col("lbl").alias("component"))
 
 
-def ancestor_closure(nodes: DataFrame, node: str, parent: str, max_depth: int = 1000) -> DataFrame:
+def ancestor_closure(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Every (ancestor, descendant, depth) pair of a parent-link forest.
 
     A parent missing from ``nodes`` ends a chain; a cycle stops where it
@@ -58,7 +58,7 @@ def ancestor_closure(nodes: DataFrame, node: str, parent: str, max_depth: int =
              .join(ids.withColumnRenamed("id", "par"), "par", "left_semi"))
     pairs = ids.select(F.col("id").alias("anc"), F.col("id").alias("desc"), F.lit(0).alias("depth"))
     frontier = pairs
-    for _ in range(max_depth):
+    while True:
         step = (frontier.join(links, frontier["anc"] == links["child"])
                 .select(F.col("par").alias("anc"), "desc", (F.col("depth") + 1).alias("depth")))
         step = step.join(pairs, ["anc", "desc"], "left_anti").groupBy("anc", "desc").agg(

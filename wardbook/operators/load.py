@@ -34,6 +34,11 @@ def _key_join(keys: Sequence[str], left: str = "s", right: str = "t") -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
+def _row_match(keys: Sequence[str], left: str = "s", right: str = "t") -> Column:
+    """Key equality for loads: part of a key may be NULL on both sides, but a wholly NULL key never matches."""
+    return _same(keys, left, right) & reduce(lambda a, b: a | b, [F.col(f"{left}.{k}").isNotNull() for k in keys])
+
+
 def diff(source: DataFrame, target: DataFrame, keys: Sequence[str],
          compare: Sequence[str] | None = None, change_col: str = "change_type") -> DataFrame:
     """Classify each source row against the target.
@@ -92,14 +97,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     value_cols = [c for c in source.columns if c not in keys]
     extra = [c for c in target.columns if c not in source.columns]
     if scope:
-        in_scope = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in scope.items()])
+        in_scope = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in scope.items()])
         outside = target.where(~in_scope)
         target = target.where(in_scope)
     # presence markers, since a key column may itself be NULL
     t_present = F.col("t._t_present").isNotNull()
     s_present = F.col("s._s_present").isNotNull()
     joined = target.withColumn("_t_present", F.lit(True)).alias("t").join(
-        source.withColumn("_s_present", F.lit(True)).alias("s"), _key_join(keys), "full")
+        source.withColumn("_s_present", F.lit(True)).alias("s"), _row_match(keys), "full")
     modified = t_present & s_present & ~_same(compare)
     if guard is not None:
         modified = modified & guard
@@ -133,7 +138,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def insert_new(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert-only load: append source rows whose key is unseen; existing keys keep their first value."""
-    fresh = source.join(target.select(*keys), list(keys), "left_anti")
+    fresh = source.alias("s").join(target.select(*keys).alias("t"), _row_match(keys), "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
 

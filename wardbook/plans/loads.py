@@ -110,4 +110,4 @@ def load(spark: SparkSession, name: str, result: DataFrame, table_dir: str, vers
     previous = latest_version(spark, table_dir, before=version)
     state = next_state(previous, result, method, keys, sent, run_ts)
     write_version(state, table_dir, version)
-    return spark.read.parquet(table_dir).where(F.col("version") == version).count()
+    return latest_version(spark, table_dir, before=version + 1).count()
