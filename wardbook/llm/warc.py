@@ -173,7 +173,8 @@ def read_records(archives: DataFrame, per_task: int = 5000) -> DataFrame:
 
     shares = archives.where("records > 0").select("folder", "name", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.col("records") - 1, F.lit(per_task).cast("bigint"))).alias("first"))
-    return shares.repartition("name", "first").mapInArrow(
+    tasks = max(1, shares.count())  # a stated number, as so few rows would otherwise be put into one task
+    return shares.repartition(tasks, "name", "first").mapInArrow(
         run, "record_id string, record_type string, refers_to string, url string, payload_bytes bigint, "
              "payload_digest string, payload binary")
 
