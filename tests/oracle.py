@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from wardbook.sources.tables import SOURCE_TABLES
+from wardbook.sources.tables import SCHEMAS_DDL
 
 
 def duckdb_rows(base_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
+    for name in SCHEMAS_DDL:
         path = os.path.join(base_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

@@ -84,18 +84,30 @@ def counting_wards(orgs: DataFrame) -> DataFrame:
         F.col("org_id").alias("in_org_id"))
 
 
+def _pruned(rows: DataFrame, always: list[str], columns: tuple[str, ...]) -> DataFrame:
+    """``rows`` with only the columns a job needs, in table order; all of them when none are named.
+
+    While intermediates are staged, all jobs of the run share one full-width copy.
+    """
+    if not columns or _STAGING["folder"] is not None:
+        return rows
+    return rows.select(*[c for c in rows.columns if c in always or c in columns])
+
+
 def live_segments(segments: DataFrame) -> DataFrame:
     """Stay segments that are not nullified or reserved; exact copies once."""
     return segments.where(~clean_lower("status_cd").isin("nullified", "reserved")).distinct()
 
 
-def current_order_rows(order_roles: DataFrame) -> DataFrame:
+def current_order_rows(order_roles: DataFrame, *columns: str) -> DataFrame:
     """Per (order_id, role_no), NULL role being one value: the latest version of the row.
 
     Greatest ``updated_dttm``, ties to the smallest ``status_cd``; exact copies once.
-    The remaining columns complete the order so the choice is deterministic.
+    ``columns`` names what the job needs besides the key, version and status, so that
+    nothing else is read and shuffled; these columns complete the order.
     """
-    return reuse("current_order_rows", order_roles, _current_order_rows)
+    rows = _pruned(order_roles, ["order_id", "role_no", "updated_dttm", "status_cd"], columns)
+    return reuse("current_order_rows", rows, _current_order_rows)
 
 
 def _current_order_rows(order_roles: DataFrame) -> DataFrame:
@@ -105,14 +117,18 @@ def _current_order_rows(order_roles: DataFrame) -> DataFrame:
     return latest_per_key(order_roles, ["order_id", "role_no"], order)
 
 
-def done_order_rows(order_roles: DataFrame) -> DataFrame:
+def done_order_rows(order_roles: DataFrame, *columns: str) -> DataFrame:
     """Current order rows whose status is final or verified."""
-    return current_order_rows(order_roles).where(clean_lower("status_cd").isin(DONE_ORDER_STATUSES))
+    return current_order_rows(order_roles, *columns).where(clean_lower("status_cd").isin(DONE_ORDER_STATUSES))
+
 
+def current_dispense_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Per (prescription_id, order_id, sequence_id) the latest version; exact copies once.
 
-def current_dispense_lines(lines: DataFrame) -> DataFrame:
-    """Per (prescription_id, order_id, sequence_id) the latest version; exact copies once."""
-    return reuse("current_dispense_lines", lines, _current_dispense_lines)
+    ``columns`` names what the job needs besides the key, version and status.
+    """
+    rows = _pruned(lines, ["prescription_id", "order_id", "sequence_id", "updated_dttm", "status_cd"], columns)
+    return reuse("current_dispense_lines", rows, _current_dispense_lines)
 
 
 def _current_dispense_lines(lines: DataFrame) -> DataFrame:
@@ -123,15 +139,36 @@ def _current_dispense_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, ["prescription_id", "order_id", "sequence_id"], order)
 
 
-def current_answers(observations: DataFrame) -> DataFrame:
+def current_answers(observations: DataFrame, *columns: str) -> DataFrame:
     """Current form answers with their answer text.
 
     Per (order_id, obj_id): greatest ``updated_dttm``, ties to the greatest
     ``obs_value`` (NULL lowest); exact copies once; cancelled answers dropped
     afterwards.  ``answer_text`` is the long value when flagged, else the
-    short one.
+    short one.  ``columns`` names what the job needs besides these.
+    """
+    rows = _pruned(observations, ["order_id", "obj_id", "updated_dttm", "obs_value", "obs_value_long_ind",
+                                  "obs_value_long", "status_cd"], columns)
+    return reuse("current_answers", rows, _current_answers)
+
+
+MOST_QUESTIONS = 1000
+
+
+def panel_answers(observations: DataFrame, panel: int, *columns: str) -> DataFrame:
+    """Current answers given on one panel.
+
+    The questions that occur on the panel are looked up first, so that the scan leaves
+    out all others; a question's versions stay together.  With more than
+    ``MOST_QUESTIONS`` of them, all answers are read instead, with the same result.
     """
-    return reuse("current_answers", observations, _current_answers)
+    rows = observations
+    if _STAGING["folder"] is None:
+        asked = (observations.where(F.col("panel_id") == panel).select("obj_id").distinct()
+                 .limit(MOST_QUESTIONS + 1).collect())
+        if len(asked) <= MOST_QUESTIONS:
+            rows = observations.where(F.col("obj_id").isin([r.obj_id for r in asked]))
+    return current_answers(rows, "panel_id", *columns).where(F.col("panel_id") == panel)
 
 
 def _current_answers(observations: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def encounter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     # one pass over the current order rows: price over all of an order's rows, done-ness and
     # the admission from its final or verified rows
     is_done = clean_lower("status_cd").isin(DONE_ORDER_STATUSES)
-    per_order = current_order_rows(t.order_roles).groupBy("order_id").agg(
+    per_order = current_order_rows(t.order_roles, "admission_id", "price").groupBy("order_id").agg(
         F.max("price").alias("_price"), F.max(is_done).alias("_done"),
         F.min(F.when(is_done, F.col("admission_id"))).alias("admission_id"))
     service = per_order.where("_done").groupBy("admission_id").agg(F.sum("_price").alias("service_amount"))

@@ -29,7 +29,7 @@ def done_orders(order_roles: DataFrame) -> DataFrame:
 
     An order counts for an indicator if any of its final/verified current rows matches.
     """
-    done = done_order_rows(order_roles)
+    done = done_order_rows(order_roles, "admission_id", "order_dttm", "org_id", "service_cd", "service_nm")
     return done.groupBy("order_id").agg(
         F.to_date(F.min("order_dttm")).alias("report_date"),
         F.min("order_dttm").alias("order_time"),

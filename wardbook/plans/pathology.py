@@ -57,7 +57,8 @@ def pathology_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     forms = forms.join(labels, "_specimen", "left").drop("_specimen")
     # one row per admission holding both systems' billing; the first system's wins, the
     # second fills in where the first has none
-    billing = unit_billing(done_order_rows(t.order_roles))
+    billing = unit_billing(done_order_rows(
+        t.order_roles, "admission_id", "order_dttm", "org_id", "price", "bill_id"))
     both = billing.groupBy("admission_id").agg(*[
         F.max(F.when(F.col("bill_source") == src, F.struct(*BILL_COLUMNS))).alias(src)
         for src in ("system1", "system2")])

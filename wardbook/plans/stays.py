@@ -29,12 +29,16 @@ EIGHT_HOURS = 8 * 3600
 # ---------------------------------------------------------------- inpatient flag
 
 
-def segment_facts(segs: DataFrame, orgs: DataFrame) -> DataFrame:
+def segment_facts(segs: DataFrame, orgs: DataFrame, with_seconds: bool = True) -> DataFrame:
     """Per admission with a live segment, in one aggregation: whether a live segment lies in a
     counting census ward, and the total live stay in whole seconds (negatives and open stays as 0;
-    exact copies once)."""
+    exact copies once).  Copies don't change the flag, so it alone reads three columns and no distinct rows."""
     wards = broadcast_small(counting_wards(orgs).withColumn("_ward", F.lit(True)))
     secs = F.greatest(F.coalesce(seconds_between("start_dttm", "stop_dttm"), F.lit(0)), F.lit(0))
+    if not with_seconds:
+        live = segs.where(~clean_lower("status_cd").isin("nullified", "reserved"))
+        return live.join(wards, "in_org_id", "left").groupBy("admission_id").agg(
+            F.max(F.coalesce("_ward", F.lit(False))).alias("_hit"), F.lit(0).alias("total_seconds"))
     return (live_segments(segs).join(wards, "in_org_id", "left").groupBy("admission_id")
             .agg(F.max(F.coalesce("_ward", F.lit(False))).alias("_hit"),
                  F.sum(secs).cast("long").alias("total_seconds")))
@@ -45,7 +49,7 @@ def inpatient_status_frame(adm: DataFrame, segs: DataFrame, orgs: DataFrame,
     """'y' when a clinical admission has a live segment in a census ward other than the transit
     ward; ``with_seconds`` adds the admission's total live stay (0 without segments)."""
     clin = clinical_admissions(adm, orgs)
-    out = (clin.join(segment_facts(segs, orgs), "admission_id", "left")
+    out = (clin.join(segment_facts(segs, orgs, with_seconds), "admission_id", "left")
            .select("admission_id", "patient_id", "admission_dttm",
                    F.when(F.col("_hit"), "y").otherwise("n").alias("stay_ind"),
                    F.col("stay_ind").alias("stay_ind_admission"), "source_flag",

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Source tables in load order; table_row_counts numbers them 1..12 in this order.
+# Activity tables in load order; table_row_counts numbers them 1..12 in this order.
 SOURCE_TABLES = [
     "org_units", "form_variables", "staff", "patient_feed", "admissions", "stay_segments",
     "appointments", "order_roles", "dispense_lines", "drug_purchases", "observations",
@@ -61,6 +61,14 @@ SCHEMAS_DDL = {
                     "request_ref STRING, status_cd STRING, updated_dttm TIMESTAMP_NTZ",
     "attendance_punches": "device_cd STRING, employee_id BIGINT, nip STRING, work_date DATE, "
                           "clock_in TIMESTAMP_NTZ, clock_out TIMESTAMP_NTZ, recorded_dttm TIMESTAMP_NTZ",
+    "beds": "bed_id BIGINT, source_flag INT, bed_cd STRING, bed_nm STRING, location_id STRING, org_id BIGINT, "
+            "condition_cd STRING, status_cd STRING, updated_dttm TIMESTAMP_NTZ",
+    "terminology_map": "obj_id BIGINT, label STRING, snomed_code STRING",
+    "lab_test_map": "obj_id BIGINT, loinc_code STRING",
+    "radiology_reports": "report_id BIGINT, medical_no STRING, accession_no STRING, service_cd STRING, "
+                         "service_nm STRING, order_dttm TIMESTAMP_NTZ, observation_dttm TIMESTAMP_NTZ, "
+                         "report_text STRING, observer_id BIGINT, observer_nm STRING, addendum_text STRING, "
+                         "addendum_observer_id BIGINT, addendum_observer_nm STRING",
 }
 
 
