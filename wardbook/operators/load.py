@@ -40,19 +40,21 @@ def _row_match(keys: Sequence[str], left: str = "s", right: str = "t") -> Column
 
 
 def diff(source: DataFrame, target: DataFrame, keys: Sequence[str],
-         compare: Sequence[str] | None = None, change_col: str = "change_type") -> DataFrame:
+         compare: Sequence[str] | None = None, change_col: str = "change_type",
+         null_keys: bool = False) -> DataFrame:
     """Classify each source row against the target.
 
     ``unchanged`` when a target row with the same key has equal compared
     values, ``modified`` when the key exists with any difference, ``inserted``
     when the key is absent.  Target-only keys are not reported (deletes are
     not detected).  One left join on the keys; the target side is reduced to
-    the key and compared columns before the shuffle.
+    the key and compared columns before the shuffle.  With ``null_keys``, part of a
+    key may be NULL on both sides.
     """
     compare = [c for c in (compare or source.columns) if c not in keys]
     t = target.select(*keys, *compare).withColumn("_present", F.lit(True)).alias("t")
     s = source.alias("s")
-    joined = s.join(t, _key_join(keys), "left")
+    joined = s.join(t, (_row_match if null_keys else _key_join)(keys), "left")
     change = (F.when(F.col("t._present").isNull(), F.lit(INSERTED))
               .when(_same(compare), F.lit(UNCHANGED))
               .otherwise(F.lit(MODIFIED)))

@@ -9,7 +9,7 @@ aggregate for reporting; ``check`` jobs reconcile and report.
 from __future__ import annotations
 
 from wardbook.plans import (appointments, beds, encounters, forms, lab_orders, marts, orders, org, pathology,
-                            patients, pharmacy, staff, stays)
+                            patients, pharmacy, radiology, readmissions, staff, stays, terminology)
 
 STAGING = {
     "codebook_build": forms.codebook_build,
@@ -68,6 +68,12 @@ WAREHOUSE = {
     "latest_bmi": forms.latest_bmi,
     "staff_attendance": staff.staff_attendance,
     "encounter_summary": encounters.encounter_summary,
+    "second_system_stay_status": stays.second_system_stay_status,
+    "stay_fact": stays.stay_fact,
+    "readmissions_by_person": readmissions.readmissions_by_person,
+    "radiology_reports": radiology.radiology_reports,
+    "radiology_turnaround": radiology.radiology_turnaround,
+    "terminology_mapping": terminology.terminology_mapping,
 }
 
 MART = {
@@ -82,6 +88,9 @@ MART = {
     "pharmacy_turnaround_percentiles": pharmacy.pharmacy_turnaround_percentiles,
     "staff_headcount": staff.staff_headcount,
     "staffing_mart": staff.staffing_mart,
+    "inpatients_by_ward_class": marts.inpatients_by_ward_class,
+    "lab_services_daily": marts.lab_services_daily,
+    "ward_bed_occupancy": beds.ward_bed_occupancy,
 }
 
 CHECK = {

@@ -7,7 +7,7 @@ import os
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower
@@ -117,6 +117,14 @@ def _current_order_rows(order_roles: DataFrame) -> DataFrame:
     return latest_per_key(order_roles, ["order_id", "role_no"], order)
 
 
+def with_order_time(order_roles: DataFrame) -> DataFrame:
+    """Order rows with ``ordered_dttm``, the earliest time over all rows of their order.
+
+    Current rows taken from the result reuse its partitioning by order.
+    """
+    return order_roles.withColumn("ordered_dttm", F.min("order_dttm").over(Window.partitionBy("order_id")))
+
+
 def done_order_rows(order_roles: DataFrame, *columns: str) -> DataFrame:
     """Current order rows whose status is final or verified."""
     return current_order_rows(order_roles, *columns).where(clean_lower("status_cd").isin(DONE_ORDER_STATUSES))

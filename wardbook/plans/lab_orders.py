@@ -71,6 +71,8 @@ def lab_order_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     tests = t.form_variables.where(F.col("panel_id") == LAB_PANEL).select(
         "obj_id", F.col("var_nm").alias("test_name"), "unit_cd")
     lines = map_terminology(map_terminology(lines, tests, ["obj_id"], "test_name"), tests, ["obj_id"], "unit_cd")
+    codes = t.lab_test_map.select("obj_id", F.nullif(F.trim("loinc_code"), F.lit("")).alias("test_code"))
+    lines = map_terminology(lines, codes, ["obj_id"], "test_code")
     patient = patient_versions(t.patient_feed).where(F.col("is_current") == 1).select(
         "patient_id", F.col("sk").alias("patient_sk"))
     units = broadcast_small(assign_surrogate_keys(t.org_units.select("org_id", "parent_id"), ["org_id"],
@@ -84,6 +86,6 @@ def lab_order_forms(spark: SparkSession, base_dir: str) -> DataFrame:
                      F.col("parent_id").alias("approving_org"))
     a = units.select(F.col("org_id").alias("approving_org"), F.col("unit_sk").alias("approving_unit_sk"))
     out = out.join(u, "ordering_org", "left").join(d, "dest_org", "left").join(a, "approving_org", "left")
-    return out.select(*REQUEST_KEY, "admission_id", "form_no", "item_no", "order_id", "request_state", "test_name",
+    return out.select(*REQUEST_KEY, "admission_id", "form_no", "item_no", "order_id", "request_state", "test_code", "test_name",
                       "unit_cd", "patient_id", "patient_sk",
                       "ordering_unit_sk", "destination_unit_sk", "approving_unit_sk")

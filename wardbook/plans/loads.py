@@ -72,6 +72,12 @@ LOAD_SPECS: dict[str, tuple[str, list[str], bool]] = {
     "daily_kpi_mart": ("upsert", ["report_date", "indicator"], True),
     "ward_visit_time_bands": ("upsert", ["visit_date"], True),
     "outpatient_visits_by_clinic": ("upsert", ["visit_date", "org_id"], True),
+    "inpatients_by_ward_class": ("upsert", ["report_date", "class_cd"], True),
+    "lab_services_daily": ("upsert", ["report_date", "service_nm"], True),
+    "ward_bed_occupancy": ("upsert", ["month_start", "org_id"], False),
+    "stay_fact": ("upsert", ["patient_id", "admission_id", "source_flag"], False),
+    "readmissions_by_person": ("upsert", ["admission_id"], False),
+    "radiology_turnaround": ("upsert", ["order_id"], False),
     "inpatient_daily_charges": ("full", [], False),
     "table_row_counts": ("append", [], False),
     "load_summary": ("append", [], False),

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wardbook.functions.scalar import clean_lower, collapse_blanks, date_lit, ts_lit
 from wardbook.operators.extract import backfill
 from wardbook.operators.load import upsert
-from wardbook.plans.common import DEAD_STATUSES, done_order_rows
-from wardbook.plans.stays import census_frame
+from wardbook.plans.common import DEAD_STATUSES, done_order_rows, with_order_time
+from wardbook.operators.relational import broadcast_small
+from wardbook.plans.orders import CURRENT_ORDER_ROWS_SQL
+from wardbook.plans.stays import CENSUS_SQL, census_frame
 from wardbook.sources.tables import Tables
 
 KPI_START, KPI_END = "2026-01-01", "2026-03-31"
@@ -119,6 +121,37 @@ SELECT g.report_date, g.indicator, count(x.d) AS total FROM g LEFT JOIN x ON x.d
 GROUP BY 1, 2
 """
 
+def inpatients_by_ward_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily inpatients per ward class; '-' stands for units without one."""
+    t = Tables(spark, base_dir)
+    wards = census_frame(t.admissions).groupBy("census_date", "org_id").agg(F.count("*").alias("patients"))
+    classes = broadcast_small(t.org_units.select("org_id", F.nullif(F.trim("class_cd"), F.lit("")).alias("class_cd")))
+    return wards.join(classes, "org_id", "left").groupBy(
+        F.col("census_date").alias("report_date"), F.coalesce("class_cd", F.lit("-")).alias("class_cd")).agg(
+        F.sum("patients").alias("total"))
+
+
+INPATIENTS_BY_WARD_CLASS_SQL = f"""
+SELECT census_date AS report_date, coalesce(nullif(trim(class_cd), ''), '-') AS class_cd, count(*) AS total
+FROM ({CENSUS_SQL}) LEFT JOIN org_units USING (org_id) GROUP BY 1, 2
+"""
+
+
+def lab_services_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily number of done laboratory orders per service, on the day of the order's earliest row."""
+    rows = done_order_rows(with_order_time(Tables(spark, base_dir).order_roles), "org_id", "service_nm", "ordered_dttm")
+    lab = rows.where(F.col("org_id").isin(LAB_UNITS)).select(
+        "order_id", F.to_date("ordered_dttm").alias("report_date"), F.trim("service_nm").alias("service_nm"))
+    return lab.distinct().groupBy("report_date", "service_nm").agg(F.count("*").alias("total"))
+
+
+LAB_SERVICES_DAILY_SQL = f"""
+WITH d AS (SELECT order_id, CAST(min(order_dttm) AS DATE) AS report_date FROM order_roles GROUP BY 1)
+SELECT report_date, trim(service_nm) AS service_nm, count(DISTINCT order_id) AS total
+FROM ({CURRENT_ORDER_ROWS_SQL}) JOIN d USING (order_id)
+WHERE lower(trim(status_cd)) IN ('final', 'verified') AND org_id IN (1400, 1401) GROUP BY 1, 2
+"""
+
 LAB_WINDOW = ("2026-03-22", "2026-03-31")
 LAB_SNAPSHOT = "2026-03-27 00:00:00"
 LAB_RUN_TS = "2026-04-01 00:00:00"

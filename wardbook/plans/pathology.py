@@ -55,15 +55,17 @@ def pathology_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = broadcast_small(build_codebook(t.form_variables).where(F.col("obj_id") == SPECIMEN_QUESTION)
                              .select(F.col("code").alias("_specimen"), F.col("label").alias("form_type")))
     forms = forms.join(labels, "_specimen", "left").drop("_specimen")
-    # one row per admission holding both systems' billing; the first system's wins, the
-    # second fills in where the first has none
+    # one row per admission holding both systems' billing; that of the system which recorded the
+    # visit comes first, the other fills in where it has none
     billing = unit_billing(done_order_rows(
         t.order_roles, "admission_id", "order_dttm", "org_id", "price", "bill_id"))
     both = billing.groupBy("admission_id").agg(*[
         F.max(F.when(F.col("bill_source") == src, F.struct(*BILL_COLUMNS))).alias(src)
         for src in ("system1", "system2")])
-    chosen = F.coalesce(F.col("system1"), F.col("system2"))
-    return forms.join(both, "admission_id", "left").select(
+    visits = t.admissions.select("admission_id", "source_flag")
+    chosen = (F.when(F.col("source_flag") == 2, F.coalesce("system2", "system1"))
+              .otherwise(F.coalesce("system1", "system2")))
+    return forms.join(both, "admission_id", "left").join(visits, "admission_id", "left").select(
         "order_id", "admission_id", "patient_id", "form_type", "form_dttm",
         *[chosen[c].alias(c) for c in BILL_COLUMNS])
 
@@ -99,9 +101,10 @@ f AS (SELECT order_id, min(admission_id) AS admission_id, min(patient_id) AS pat
 b1 AS ({_billing_sql("starts_with(order_id, '00')", "system1")}),
 b2 AS ({_billing_sql("NOT starts_with(order_id, '00')", "system2")})
 SELECT f.order_id, f.admission_id, f.patient_id, cb.label AS form_type, f.form_dttm,
-       coalesce(b1.billing_order_id, b2.billing_order_id) AS billing_order_id,
-       CASE WHEN b1.bill_source IS NOT NULL THEN b1.bill_id ELSE b2.bill_id END AS bill_id,
-       CASE WHEN b1.bill_source IS NOT NULL THEN b1.price ELSE b2.price END AS price,
-       coalesce(b1.bill_source, b2.bill_source) AS bill_source
-FROM f LEFT JOIN cb ON cb.code = f.specimen LEFT JOIN b1 USING (admission_id) LEFT JOIN b2 USING (admission_id)
+       b.billing_order_id, b.bill_id, b.price, b.bill_source
+FROM f LEFT JOIN cb ON cb.code = f.specimen LEFT JOIN (
+  SELECT b.*, row_number() OVER (PARTITION BY admission_id ORDER BY
+           (bill_source = 'system2') = coalesce(a.source_flag = 2, false) DESC) AS place
+  FROM (SELECT * FROM b1 UNION ALL SELECT * FROM b2) b LEFT JOIN admissions a USING (admission_id)) b
+  ON b.admission_id = f.admission_id AND b.place = 1
 """

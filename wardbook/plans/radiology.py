@@ -1,52 +1,66 @@
-"""Radiology report fact and terminology coding of decoded form answers.
+"""Radiology reports and the time from order to first report.
 
-Radiology reports: the accession number carries the modality letters and the
-order id digits (leading zeros kept); a report without text of its own takes
-the addendum's text and author; identical reports (same order, modality,
-text and author) keep only the highest report id.
-
-Terminology: decoded answers get a clinical terminology code by (question,
-answer label) and lab items a test code by question, '-' when unmapped.
+The accession number carries the modality letters and the order id digits
+(leading zeros kept).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.operators.forms import map_terminology
-from wardbook.operators.relational import broadcast_small
-
-REPORT_COLUMNS = ["report_id", "order_id", "accession_code", "report_text", "author_id", "author_nm", "report_dttm"]
-
-
-def radiology_report_fact(reports: DataFrame, staff: DataFrame) -> DataFrame:
-    """One row per distinct report: parsed accession, text with addendum fallback, author name."""
-    own = F.trim("report_text")
-    has_own = own.isNotNull() & (own != "")
-    parsed = reports.select(
-        "report_id", "report_dttm",
-        F.regexp_extract("accession_no", "[0-9]+", 0).alias("order_id"),
-        F.regexp_extract("accession_no", "[A-Za-z]+", 0).alias("accession_code"),
-        F.when(has_own, own).otherwise(F.trim("addendum_text")).alias("report_text"),
-        F.when(has_own, F.col("report_author_id")).otherwise(F.col("addendum_author_id")).alias("author_id"))
-    parsed = (parsed.withColumn("order_id", F.nullif("order_id", F.lit("")))
-              .withColumn("accession_code", F.nullif("accession_code", F.lit(""))))
-    key = ["order_id", "accession_code", "report_text", "author_id"]
-    kept = parsed.groupBy(*key).agg(F.max("report_id").alias("report_id"),
-                                    F.max_by("report_dttm", "report_id").alias("report_dttm"))
-    names = staff.select(F.col("employee_id").alias("author_id"), F.col("staff_nm").alias("author_nm"))
-    return kept.join(names, "author_id", "left").select(*REPORT_COLUMNS)
-
-
-def terminology_codes(decoded: DataFrame, answer_terms: DataFrame, lab_items: DataFrame,
-                      lab_terms: DataFrame) -> DataFrame:
-    """Decoded answers with a code by (obj_id, answer label) and lab items with a test code by obj_id."""
-    answers = map_terminology(decoded.withColumnRenamed("answer", "label"), answer_terms, ["obj_id", "label"],
-                              "term_code").select("order_id", "obj_id", "sequence_no",
-                                                  F.col("label").alias("answer"), "term_code",
-                                                  F.lit("answer").alias("code_kind"))
-    items = map_terminology(lab_items, broadcast_small(lab_terms), ["obj_id"], "term_code").select(
-        "order_id", "obj_id", F.lit(1).alias("sequence_no"), F.col("request_order_id").alias("answer"),
-        "term_code", F.lit("lab_test").alias("code_kind"))
-    return answers.unionByName(items)
+from wardbook.functions.scalar import clean_lower, seconds_between
+from wardbook.plans.common import DONE_ORDER_STATUSES, current_order_rows, with_order_time
+from wardbook.plans.orders import CURRENT_ORDER_ROWS_SQL
+from wardbook.sources.tables import Tables
+
+RADIOLOGY_UNIT = 1410
+
+
+def has_text(c: str) -> Column:
+    """Whether a text holds more than blanks and line ends."""
+    return F.coalesce(F.col(c).rlike(r"[^ \t\r\n]"), F.lit(False))
+
+
+def accession_order() -> Column:
+    return F.nullif(F.regexp_extract("accession_no", "[0-9]+", 0), F.lit(""))
+
+
+def radiology_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct report: a report without text of its own takes the addendum's text and
+    author, and of reports sent again unchanged the highest id stays."""
+    own = has_text("report_text")
+    parsed = Tables(spark, base_dir).radiology_reports.select(
+        "report_id", accession_order().alias("order_id"),
+        F.nullif(F.regexp_extract("accession_no", "[A-Za-z]+", 0), F.lit("")).alias("accession_code"),
+        "medical_no", "service_cd", F.col("observation_dttm").alias("report_dttm"),
+        F.trim(F.when(own, F.col("report_text")).otherwise(F.col("addendum_text"))).alias("report_text"),
+        F.when(own, F.col("observer_id")).otherwise(F.col("addendum_observer_id")).alias("author_id"),
+        F.when(own, F.col("observer_nm")).otherwise(F.col("addendum_observer_nm")).alias("author_nm"))
+    return parsed.groupBy(*parsed.columns[1:]).agg(F.max("report_id").alias("report_id")).select(*parsed.columns)
+
+
+def radiology_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes from each done radiology order to its first report with text; orders without one stay, for follow-up."""
+    t = Tables(spark, base_dir)
+    rows = current_order_rows(with_order_time(t.order_roles), "org_id", "ordered_dttm")
+    orders = (rows.where((F.col("org_id") == RADIOLOGY_UNIT) & clean_lower("status_cd").isin(DONE_ORDER_STATUSES))
+              .groupBy("order_id").agg(F.min("ordered_dttm").alias("ordered_dttm")))
+    first = (t.radiology_reports.where(has_text("report_text") | has_text("addendum_text"))
+             .groupBy(accession_order().alias("order_id")).agg(F.min("observation_dttm").alias("reported_dttm")))
+    minutes = F.floor(seconds_between("ordered_dttm", "reported_dttm") / 60)
+    return orders.join(first, "order_id", "left").withColumn(
+        "minutes", F.when(F.col("reported_dttm").isNotNull(), F.greatest(F.lit(0), minutes)).cast("bigint"))
+
+
+RADIOLOGY_TURNAROUND_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id FROM ({CURRENT_ORDER_ROWS_SQL})
+           WHERE org_id = 1410 AND lower(trim(status_cd)) IN ('final', 'verified')),
+d AS (SELECT order_id, min(order_dttm) AS ordered_dttm FROM order_roles GROUP BY 1),
+r AS (SELECT regexp_extract(accession_no, '[0-9]+') AS order_id, min(observation_dttm) AS reported_dttm
+      FROM radiology_reports WHERE trim(report_text, E' \\t\\r\\n') <> '' OR trim(addendum_text, E' \\t\\r\\n') <> '' GROUP BY 1)
+SELECT order_id, ordered_dttm, reported_dttm,
+       CASE WHEN reported_dttm IS NOT NULL
+            THEN greatest(0, (epoch_us(reported_dttm) - epoch_us(ordered_dttm)) // 60000000) END AS minutes
+FROM o JOIN d USING (order_id) LEFT JOIN r USING (order_id)
+"""

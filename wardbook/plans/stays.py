@@ -18,9 +18,9 @@ from wardbook.operators.extract import target_slice as extract_target_slice
 from wardbook.operators.keys import top_rank
 from wardbook.operators.quality import daily_volume, reconcile_counts
 from wardbook.operators.load import MODIFIED, INSERTED, rows_not_in, upsert
-from wardbook.operators.relational import broadcast_small
+from wardbook.operators.relational import broadcast_small, flag_exists
 from wardbook.plans.common import (DEAD_STATUSES, DONE_ORDER_STATUSES, clinical_admissions,
-                                   counting_wards, live_segments)
+                                   counting_wards, live_segments, non_clinical_units)
 from wardbook.sources.tables import Tables
 
 CENSUS_START, CENSUS_END = "2026-01-01", "2026-03-31"
@@ -75,6 +75,36 @@ FROM clin c LEFT JOIN hit h ON c.admission_id = h.admission_id
 """
 
 
+SECOND_SYSTEM = 2
+
+
+def second_system_stay_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stay rows of the admissions that the second system serves: any counted location makes an inpatient."""
+    t = Tables(spark, base_dir)
+    units = broadcast_small(non_clinical_units(t.org_units))
+    wards = broadcast_small(t.org_units.where(F.col("census_ind") == "1").select(F.col("org_id").alias("in_org_id")))
+    stayed = t.stay_segments.where(clean_lower("status_cd") != "nullified").join(wards, "in_org_id", "left_semi")
+    admissions = t.admissions.join(units, "org_id", "left_semi")
+    return flag_exists(admissions, stayed, ["admission_id"], "_stayed").select(
+        "admission_id", "patient_id", "admission_dttm", F.when(F.col("_stayed") == 1, "y").otherwise("n").alias("stay_ind"),
+        F.when(F.col("admission_type") == "IP", "y").when(F.col("admission_type") == "OP", "n").alias("stay_ind_admission"),
+        F.lit(SECOND_SYSTEM).alias("source_flag"))
+
+
+SECOND_SYSTEM_STAY_STATUS_SQL = """
+SELECT admission_id, patient_id, admission_dttm,
+       CASE WHEN admission_id IN (SELECT admission_id FROM stay_segments s JOIN org_units o ON s.in_org_id = o.org_id
+              WHERE lower(trim(s.status_cd)) <> 'nullified' AND o.census_ind = '1') THEN 'y' ELSE 'n' END AS stay_ind,
+       CASE admission_type WHEN 'IP' THEN 'y' WHEN 'OP' THEN 'n' END AS stay_ind_admission, 2 AS source_flag
+FROM admissions WHERE org_id IN (SELECT org_id FROM org_units WHERE org_id IN (687, 1872, 2418) OR parent_id IN (687, 1872, 2418))
+"""
+
+
+def stay_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stay fact that both systems share; no admission is served by both."""
+    return inpatient_status(spark, base_dir).unionByName(second_system_stay_status(spark, base_dir))
+
+
 def stay_seconds_frame(segs: DataFrame) -> DataFrame:
     """Per admission with a live segment: total live stay in whole seconds, negatives as 0."""
     live = live_segments(segs)
