@@ -24,6 +24,7 @@ FEATURE_BITS = 18
 STUTTER_SHARES = np.array([0.01, 0.03, 0.1, 0.3, 0.6])
 FEATURES = (1 << FEATURE_BITS) + len(STUTTER_SHARES)
 MOST_ROWS = 15_000
+SLICE_BYTES = 1 << 20  # a text needs about twenty times its size while its features are found
 KEEP_FROM = 0.3
 
 
@@ -69,15 +70,15 @@ def support_vector_weights(sets: list[np.ndarray], values: np.ndarray, labels: n
     """Weights of the scaled features that minimise hinge loss, by dual coordinate descent."""
     signs = np.where(labels > 0, 1.0, -1.0)
     weights, dual = np.zeros(len(values)), np.zeros(len(sets))
-    scaled = [values[s] for s in sets]
-    squares = np.array([x @ x for x in scaled]) + 1e-12
+    squares = np.array([(values[s] ** 2).sum() for s in sets]) + 1e-12
     rng = np.random.default_rng(0)
     for _ in range(passes):
         for i in rng.permutation(len(sets)):
-            slope = signs[i] * (weights[sets[i]] @ scaled[i]) - 1
+            scaled = values[sets[i]]
+            slope = signs[i] * (weights[sets[i]] @ scaled) - 1
             new = min(max(dual[i] - slope / squares[i], 0.0), cost)
             if new != dual[i]:
-                weights[sets[i]] += (new - dual[i]) * signs[i] * scaled[i]
+                weights[sets[i]] += (new - dual[i]) * signs[i] * scaled
                 dual[i] = new
     return weights * values
 
@@ -95,9 +96,8 @@ def calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return line[0] / scale, line[1]
 
 
-def fit(texts: pa.Array, labels: np.ndarray, folds: int = 4) -> Model:
-    """Fit a model to labelled texts, and calibrate it with margins of texts that their fold's model has not seen."""
-    sets = list(feature_sets(texts))
+def fit(sets: list[np.ndarray], labels: np.ndarray, folds: int = 4) -> Model:
+    """Fit a model to labelled feature sets, and calibrate it with margins of sets that their fold's model has not seen."""
     if min(labels.sum(), len(labels) - labels.sum()) < folds:
         share = (labels.sum() + 1) / (len(labels) + 2)
         return Model(np.zeros(FEATURES, np.float32), 1.0, float(np.log(share / (1 - share))))
@@ -116,6 +116,15 @@ def fit(texts: pa.Array, labels: np.ndarray, folds: int = 4) -> Model:
     return Model(weights(np.arange(len(sets))).astype(np.float32), *map(float, calibration(margins, labels)))
 
 
+def fit_batches(batches: Iterator[pa.RecordBatch]) -> Model:
+    """Fit a model to batches of ``text`` and ``label``; only the texts' features are kept."""
+    sets, labels = [], [np.zeros(0, np.int32)]
+    for batch in slices(batches, most_bytes=SLICE_BYTES):
+        sets += feature_sets(batch.column(0))
+        labels.append(batch.column(1).to_numpy())
+    return fit(sets, np.concatenate(labels))
+
+
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
                 most_rows: int = MOST_ROWS) -> Model:
     """Fit the classifier to rows with a label of 0 or 1, in one task.
@@ -130,10 +139,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     draw = F.pmod(F.xxhash64(F.lit("draw"), "text"), F.lit(1_000_000)) / 1_000_000
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        texts, labels = (pa.chunked_array([b.column(k) for b in batches], kind)
-                         for k, kind in enumerate((pa.string(), pa.int32())))
-        model = fit(texts.combine_chunks(), labels.to_numpy())
+        model = fit_batches(batches)
         yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.slope]), pa.array([model.shift])],
                               names=["weights", "slope", "shift"])
 
@@ -150,7 +156,7 @@ def with_quality(docs: DataFrame, model: Model, text_col: str = "text", score_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(*shared.value)
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, SLICE_BYTES):
             sets = feature_sets(batch.column(batch.schema.get_field_index(text_col)))
             margins = np.array([model.weights[s].sum(dtype=np.float64) for s in sets])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.probability(margins))],
