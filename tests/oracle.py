@@ -17,7 +17,8 @@ def duckdb_rows(base_dir: str, sql: str):
     con.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS_DDL:
         path = os.path.join(base_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.exists(path):  # some tests build only the tables that their job reads
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
