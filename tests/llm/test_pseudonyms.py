@@ -36,6 +36,15 @@ def test_values_keep_their_format_and_can_be_turned_back(spark):
     assert rows[-1].new == " ".join(v[0] for v in found.values())
 
 
+def test_phone_numbers_with_any_area_and_exchange_code(spark):
+    phones = [f"{start}{area}{end} {exchange}-7713" for start, end in (("+1 (", ")"), ("", ""), ("1-", ""))
+              for area in ("017", "117", "900") for exchange in ("055", "155", "555")]  # made up for this test
+    frame = spark.createDataFrame([(f"Call {p}.",) for p in phones], "text string")
+    new = pseudonymised(F.col("text"), "k")
+    for row in frame.select("text", new.alias("new"), pseudonymised(new, "k", back=True).alias("old")).collect():
+        assert row.new != row.text == row.old
+
+
 def test_clean_texts_stay(spark):
     frame = spark.createDataFrame([(t, 1) for t in [*CLEAN, None]], "text string, key int")
     result = with_pseudonyms(frame, "k")

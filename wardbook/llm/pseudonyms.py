@@ -22,7 +22,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)"
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\w-])"
-PHONE = r"(?<![\w+(])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)"
+PHONE = r"(?<![\w+(])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ANY = rf"(?<!\w)(?:{EMAIL}|(?=[\d+(])(?:{IP}|{DATE}|{PHONE}|{CARD}))"  # most places in a text fail at once
 
@@ -85,12 +85,10 @@ def card_pseudonym(card: Column, key: str, back: bool = False) -> Column:
 
 
 def phone_pseudonym(phone: Column, key: str, back: bool = False) -> Column:
-    """Keeps the country code; area and exchange codes start with 2 to 9 before and after."""
+    """Keeps the country code and permutes the ten digits behind it."""
     digits = F.regexp_replace(phone, r"\D", "")
     own = _digits(F.right(digits, F.lit(10)))
-    least = F.array(*(F.lit(2 if i in (0, 3) else 0) for i in range(10)))
-    moved = permuted(F.zip_with(own, least, lambda x, a: x - a), F.transform(least, lambda a: 10 - a), key, "phone", back)
-    national = F.array_join(F.zip_with(moved, least, lambda x, a: x + a), "")
+    national = F.array_join(permuted(own, F.transform(own, lambda _: F.lit(10)), key, "phone", back), "")
     whole = F.concat(digits.substr(F.lit(1), F.char_length(digits) - 10), national)
     return _filled(phone, r"\d", _characters(whole))
 
