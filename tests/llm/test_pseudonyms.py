@@ -45,6 +45,21 @@ def test_phone_numbers_with_any_area_and_exchange_code(spark):
         assert row.new != row.text == row.old
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005",
+             "41 11 11 11 11 11 11 11"]  # well-known test numbers, with neighbours made up for this test
+    behind = ["12/27", "123", "1227", "97.51.17.173", "28.02.1987", "1987-02-28", "017-555-7713", "5500 0000 0000 0004"]
+    rows = [(f"{c} {b}", c, b) for c in cards for b in behind] + [(f"{n} {c}", c, "") for c in cards[:3] for n in ("5", "123")]
+    rows += [(f"6304 {i:04} 0000 0000 {c}", "", "") for i in range(20) for c in range(100, 1000, 97)]
+    new = pseudonymised(F.col("text"), "k")
+    frame = spark.createDataFrame(rows, "text string, card string, behind string")
+    for row in frame.select("*", new.alias("new"), pseudonymised(new, "k", back=True).alias("old")).collect():
+        assert row.old == row.text
+        if row.card:
+            assert row.card not in row.new, row
+            assert row.new.endswith(row.behind) == (len(row.behind) < 6), row
+
+
 def test_clean_texts_stay(spark):
     frame = spark.createDataFrame([(t, 1) for t in [*CLEAN, None]], "text string, key int")
     result = with_pseudonyms(frame, "k")

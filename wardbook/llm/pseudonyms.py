@@ -23,7 +23,11 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0
 IP = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)"
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\w-])"
 PHONE = r"(?<![\w+(])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
+_FOURS = r"\d{4}(?:[ -]\d{4}){3}(?!\d)"
+_NEXT = rf"(?!{IP}|{DATE}|{PHONE}|{_FOURS}|\d{{14,19}}(?!\d))"  # a group of digits that starts another value
+CARD = rf"(?<![\w.-])(?:{_FOURS}(?:[ -]{_NEXT}\d{{1,3}})?|\d(?:\d|[ -]{_NEXT}\d){{12,18}})(?!\w)"
+CARD_DIGITS = range(13, 20)
+MOST_WALKS = 100
 ANY = rf"(?<!\w)(?:{EMAIL}|(?=[\d+(])(?:{IP}|{DATE}|{PHONE}|{CARD}))"  # most places in a text fail at once
 
 
@@ -73,15 +77,39 @@ def _digits(text: Column) -> Column:
     return F.transform(_characters(F.regexp_replace(text, r"\D", "")), _number)
 
 
-def card_pseudonym(card: Column, key: str, back: bool = False) -> Column:
-    """Keeps the first digit and recomputes the check digit; numbers with a wrong one stay as they are."""
+def _card_in(text: Column) -> Column:
+    """The shortest start of ``text`` that ends with a group of digits and has a right check digit, or null."""
+    starts = F.array(*(F.regexp_extract(text, rf"^(\d(?:[ -]?\d){{{n - 1}}})(?!\d)", 1) for n in CARD_DIGITS))
+    return F.get(F.filter(starts, lambda c: (c != "") & F.call_function("luhn_check", F.regexp_replace(c, r"\D", ""))), F.lit(0))
+
+
+def _other_card(card: Column, key: str, back: bool) -> Column:
     digits = F.regexp_replace(card, r"\D", "")
     inner = _digits(digits.substr(F.lit(2), F.char_length(digits) - 2))
     body = F.concat(digits.substr(1, 1), F.array_join(permuted(inner, F.transform(inner, lambda _: F.lit(10)), key, "card", back), ""))
     whole = _bound(body, lambda body: F.get(F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
         lambda number: F.call_function("luhn_check", number)), F.lit(0)))
-    return F.when(F.call_function("luhn_check", digits), _filled(card, r"\d", _characters(whole))).otherwise(card)
+    return _filled(card, r"\d", _characters(whole))
+
+
+def card_pseudonym(text: Column, key: str, back: bool = False) -> Column:
+    """Keeps the first digit and recomputes the check digit; numbers with a wrong one stay as they are.
+
+    Groups of digits behind the card, such as a security code, stay too.  A
+    number whose own first groups would pass for a card is permuted again, so
+    that the way back finds the same digits.
+    """
+    def walked(card: Column) -> Column:
+        def step(state: Column, _: Column) -> Column:
+            return F.when(state["done"], state).otherwise(_bound(_other_card(state["card"], key, back), lambda new: F.struct(
+                new.alias("card"), (_card_in(new) == new).alias("done"))))
+
+        start = F.struct(card.alias("card"), F.lit(False).alias("done"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_WALKS)), start, step, lambda state: state["card"])
+
+    return _bound(_card_in(text), lambda card: F.when(card.isNull(), text).otherwise(
+        F.concat(walked(card), text.substr(F.char_length(card) + 1, F.char_length(text)))))
 
 
 def phone_pseudonym(phone: Column, key: str, back: bool = False) -> Column:
