@@ -56,3 +56,16 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 6]
     assert near_copy_classes(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_class_whatever_the_ids(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "no id, first text"), (None, "no id, second text"),
+            (None, "no id, second text"), (None, None), (None, None), (None, ""), (2, "one text"), (2, "an unrelated text"),
+            (3, long), (3, long + " more"), (None, long), (4, ""), (4, ""), (4, "beside an empty text")]
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in one_of_each_class(docs).collect()]
+    near = [row for row in kept if row[0] == 3]
+    assert len(near) == 1 and near[0] in rows
+    assert sorted(map(str, set(kept) - set(near))) == sorted(map(str, set(rows) - {r for r in rows if r[1] and long in r[1]}))
+    assert len(kept) == len(set(kept)) + 1 and kept.count((None, None)) == 2

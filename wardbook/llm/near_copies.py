@@ -146,6 +146,13 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts stay alone.  Repeated rows are copies of each other.  Texts are
     recognised by a 64-bit hash.
     """
+    return _classes(docs, id_col, text_col, size, threshold, tolerance).select(
+        F.col("id").alias(id_col), "class_id", "links", "copies")
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str, size: int = 5, threshold: float = 0.8,
+             tolerance: float = 1e-6) -> DataFrame:
+    """The classes with each document's text hash, ``node``, and ``component``, which is null for null and empty texts."""
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("node"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -180,23 +187,34 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = classes.groupBy("component").agg(F.min("lowest").alias("class_id"))
     classes = classes.join(lowest, "component").select(
-        "node", "class_id", F.coalesce("links", F.lit(0)).alias("links"), "copies")
+        "node", "component", "class_id", F.coalesce("links", F.lit(0)).alias("links"), "copies")
     alone = texts.where("text = ''").select(
-        F.col("id").alias(id_col), F.col("id").alias("class_id"), F.lit(0).cast("bigint").alias("links"),
-        F.lit(1).cast("bigint").alias("copies"))
+        "id", "node", F.lit(None).cast("bigint").alias("component"), F.col("id").alias("class_id"),
+        F.lit(0).cast("bigint").alias("links"), F.lit(1).cast("bigint").alias("copies"))
     return (banded.select("id", "node").join(classes, "node")
-            .select(F.col("id").alias(id_col), "class_id", "links", "copies").unionByName(alone))
+            .select("id", "node", "component", "class_id", "links", "copies").unionByName(alone))
 
 
 def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest id of each near-copy class, and no repeated rows of it.
+    """``docs`` with one row of each near-copy class, a document of the smallest id in it.
 
-    Documents without an id stay when no document of their class has one.
+    Ids need not be unique: different texts under one id are different documents.
+    A document without an id stays when its class has no id, one row a class.
+    Null and empty texts are alone in their class; repeated rows of them count
+    once where they have an id.
     """
-    classes = near_copy_classes(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("class_id")))
-    kept = classes.groupBy(F.col(id_col).alias("_kept")).agg(F.count("*").alias("_rows")).checkpoint()
-    found = docs.join(kept.select("_kept"), docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
-    return found.dropDuplicates([id_col]) if kept.where("_rows > 1 and _kept is not null").limit(1).count() else found
+    nameless = F.col(id_col).isNull() & (F.coalesce(F.col(text_col).cast("string"), F.lit("")) == "")
+    classes = _classes(docs, id_col, text_col).where("id <=> class_id and (id is not null or component is not null)")
+    alone = F.col("component").isNull()
+    kept = (classes.groupBy("component", F.when(alone, F.col("id")).alias("_own"), F.when(alone, F.col("node")).alias("_empty"))
+            .agg(F.min("id").alias("_kept"), F.min("node").alias("_text"), F.count("*").alias("_rows"))
+            .select("_kept", "_text", "_rows").checkpoint())
+    rest = docs.where(~nameless).withColumn("_hash", F.xxhash64(F.col(text_col)))
+    found = rest.join(kept.select("_kept", "_text"), rest[id_col].eqNullSafe(F.col("_kept")) & (F.col("_hash") == F.col("_text")),
+                      "left_semi")
+    if kept.where("_rows > 1").limit(1).count():
+        found = found.dropDuplicates([id_col, "_hash"])
+    return found.drop("_hash").unionByName(docs.where(nameless))
 
 
 def near_copies(spark, base_dir: str) -> DataFrame:
