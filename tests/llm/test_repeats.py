@@ -50,3 +50,14 @@ def test_repeated_passages_are_found_and_clean_texts_left_alone(spark):
     assert got[50].text.count(inside[100:200]) == 1
     assert sorted(got[i].removed_chars > 0 for i in (5, None)) == [False, True]
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_passages_are_all_found(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 8)))
+    text = lambda n: " ".join(word() for _ in range(n))  # random words, made up for this test
+    passages = [text(51 + i % 10) for i in range(1500)]
+    rows = [(2 * i + j, f"{text(20)} {p} {text(20)}") for i, p in enumerate(passages) for j in (0, 1)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(3000))
+    assert sum(r.removed_chars > 0 for r in got) == 1500

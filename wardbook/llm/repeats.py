@@ -21,26 +21,37 @@ from wardbook.llm.partition import broadcast_counted
 from wardbook.llm.words import slices, utf8
 from wardbook.session import checkpoint_dir
 
-CHUNK_BYTES = 24
-SHORTEST, LONGEST = 8, 1024
+RADIUS = 11
+LONGEST = 1024
 PASSAGE_BYTES = 140
 
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
+_NEVER = np.uint32(0xFFFFFFFF)
+
+
+def _least_before(values: np.ndarray) -> np.ndarray:
+    """The least of the ``RADIUS`` values before each one."""
+    least, width = np.r_[_NEVER, values[:-1]], 1
+    while width < RADIUS:
+        step = min(width, RADIUS - width)
+        least[step:] = np.minimum(least[step:], least[:-step])
+        width += step
+    return least
 
 
 def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where the chunks of all texts end: behind the bytes whose rolling hash is low, and at each text's end.
+    """Where the chunks of all texts end: behind the bytes whose hash is the least around, and at each text's end.
 
-    The hash after a byte is twice the hash before it plus the byte's gear
-    value, so it depends on the last 32 bytes.  Chunks end between characters.
+    The hash after a byte depends on the last 8 bytes, and is compared with those
+    of ``RADIUS`` bytes on each side.  So a passage is cut alike in all places
+    but for a few bytes at its edges, and long chunks are far rarer than with a
+    fixed limit for the hash.  Chunks end between characters.
     """
     gear = _GEAR[data]
-    for step in (1, 2, 4, 8, 16):  # sums over 2, 4, ... 32 bytes from sums over half as many
+    for step in (1, 2, 4):  # sums over 2, 4 and 8 bytes from sums over half as many
         gear[step:] += gear[:-step] << np.uint32(step)
-    low = gear < np.uint32((1 << 32) // CHUNK_BYTES)
-    low[:-1] &= (data[1:] & 0xC0) != 0x80
-    ends = np.flatnonzero(low) + 1
-    ends = ends[np.diff(ends, prepend=-SHORTEST) >= SHORTEST]
+    gear[:-1][(data[1:] & 0xC0) == 0x80] = _NEVER
+    ends = np.flatnonzero((gear < _least_before(gear)) & (gear <= _least_before(gear[::-1])[::-1])) + 1
     ends = np.union1d(ends, offsets[1:])
     gaps = np.diff(ends, prepend=0)
     extra = [np.arange(end - gap + LONGEST, end, LONGEST) for end, gap in
