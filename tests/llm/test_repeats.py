@@ -61,3 +61,12 @@ def test_short_passages_are_all_found(spark):
     got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in got} == set(range(3000))
     assert sum(r.removed_chars > 0 for r in got) == 1500
+
+
+def test_a_text_made_of_common_phrases_stays(spark):
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefghijkl ", k=n))  # random text, made up for this test
+    sentence = letters(600)
+    rows = [(i, letters(90) + sentence[i:i + 120] + letters(90)) for i in range(0, 500, 10)]
+    docs = spark.createDataFrame([*rows, (1000, sentence)], "doc_id long, text string")
+    assert 1000 not in {r.doc_id for r in repeated_passages(docs, least=125).collect()}

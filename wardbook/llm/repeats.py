@@ -2,9 +2,10 @@
 
 A gear rolling hash over the bytes of a text decides where chunks end, so the
 same passage is cut in the same places wherever it stands, and an insertion
-moves only the chunks around it.  Chunks are compared by digest.  Of equal
-chunks, one document keeps the first; runs of repeated
-chunks that are long enough to be a passage are taken out of the others.
+moves only the chunks around it.  Windows of adjoining chunks, each long enough
+to be a passage, are compared by digest, so that common phrases never add up to
+one.  Of equal windows, one document keeps the first whole; what only the others
+cover is taken out.
 """
 
 from __future__ import annotations
@@ -64,90 +65,111 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ends[ends > 0]
 
 
-def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, most_bytes=1 << 20):
-        data, offsets = utf8(batch.column(1))
-        ends = chunk_ends(data, offsets) if len(data) else np.zeros(0, np.int64)
-        starts = np.r_[0, ends[:-1]][:len(ends)]
-        text = np.searchsorted(offsets, starts, side="right") - 1
-        raw, digest = data.tobytes(), xxhash.xxh3_64_intdigest
-        digests = np.fromiter((digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(ends))
-        order = np.lexsort((starts, digests, text))
-        again = np.zeros(len(ends), bool)
-        again[order[1:]] = (text[order[1:]] == text[order[:-1]]) & (digests[order[1:]] == digests[order[:-1]])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(text)), pa.array(digests.view(np.int64)),
-             pa.array((starts - offsets[text]) * 2 + again), pa.array((ends - starts).astype(np.int32))],
-            names=["key", "digest", "place", "length"])
-
-
-def runs(starts: np.ndarray, ends: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Stretches of adjoining chunks, in order, of ``least`` bytes or more."""
-    if not len(starts):
-        return []
-    new = np.r_[True, starts[1:] != ends[:-1]]
-    return [(int(a), int(b)) for a, b in zip(starts[new], ends[np.r_[new[1:], True]]) if b - a >= least]
+def _windows(least: int):
+    """From the start of each chunk, the fewest whole chunks that hold ``least`` bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most_bytes=1 << 20):
+            data, offsets = utf8(batch.column(1))
+            ends = chunk_ends(data, offsets) if len(data) else np.zeros(0, np.int64)
+            starts = np.r_[0, ends[:-1]][:len(ends)]
+            text = np.searchsorted(offsets, starts, side="right") - 1
+            whole = starts + least <= offsets[text + 1]
+            starts, text = starts[whole], text[whole]
+            ends = ends[np.searchsorted(ends, starts + least)]
+            raw, digest = data.tobytes(), xxhash.xxh3_64_intdigest
+            digests = np.fromiter((digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(ends))
+            order = np.lexsort((starts, digests, text))
+            again = np.zeros(len(ends), bool)
+            again[order[1:]] = (text[order[1:]] == text[order[:-1]]) & (digests[order[1:]] == digests[order[:-1]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(text)), pa.array(digests.view(np.int64)),
+                 pa.array((starts - offsets[text]) * 2 + again), pa.array((ends - starts).astype(np.int32))],
+                names=["key", "digest", "place", "length"])
+    return run
 
 
-def _cut(least: int):
+def runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches covered by windows, in order, that overlap."""
+    if not len(starts):
+        return []
+    new = np.r_[True, starts[1:] >= ends[:-1]]
+    return [(int(a), int(b)) for a, b in zip(starts[new], ends[np.r_[new[1:], True]])]
+
+
+def without(stretches: list[tuple[int, int]], kept: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What is left of ``stretches`` outside ``kept``; both are in order and free of overlaps."""
+    left, first = [], 0
+    for a, b in stretches:
+        while first < len(kept) and kept[first][1] <= a:
+            first += 1
+        at = first
+        while at < len(kept) and kept[at][0] < b:
+            if a < kept[at][0]:
+                left.append((a, kept[at][0]))
+            a = kept[at][1]
+            at += 1
+        if a < b:
+            left.append((a, b))
+    return left
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def characters(raw: bytes) -> int:
         return len(raw.decode("utf-8"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, chunks in zip(batch.column(1).to_pylist(), batch.column(2)):
-                raw = text.encode("utf-8")
-                place, length, gone = (x.to_numpy(zero_copy_only=False) for x in chunks.values.flatten())
-                order = np.argsort(place)
-                start, gone = place[order], gone[order]
-                end = start + length[order]
-                passages = runs(start, end, least)
-                removed = runs(start[gone], end[gone], least)
-                kept, at = [], 0
-                for a, b in removed:
-                    kept.append(raw[at:a])
-                    at = b
-                rows.append(([{"start": characters(raw[:a]), "length": characters(raw[a:b])} for a, b in passages],
-                             sum(characters(raw[a:b]) for a, b in removed),
-                             b"".join([*kept, raw[at:]]).decode("utf-8")))
-            passages, removed, texts = zip(*rows) if rows else ((), (), ())
-            spans = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
-            out = pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(passages, spans), pa.array(removed, pa.int64()),
-                 pa.array(texts, pa.string())], names=["id", "passages", "removed_chars", "text"])
-            yield out.filter(pa.array([bool(p) for p in passages], pa.bool_()))
-    return run
+    for batch in batches:
+        rows = []
+        for text, windows in zip(batch.column(1).to_pylist(), batch.column(2)):
+            raw = text.encode("utf-8")
+            place, length, gone = (x.to_numpy(zero_copy_only=False) for x in windows.values.flatten())
+            order = np.argsort(place)
+            start, gone = place[order], gone[order]
+            end = start + length[order]
+            passages = runs(start, end)
+            removed = without(runs(start[gone], end[gone]), runs(start[~gone], end[~gone]))
+            kept, at = [], 0
+            for a, b in removed:
+                kept.append(raw[at:a])
+                at = b
+            rows.append(([{"start": characters(raw[:a]), "length": characters(raw[a:b])} for a, b in passages],
+                         sum(characters(raw[a:b]) for a, b in removed),
+                         b"".join([*kept, raw[at:]]).decode("utf-8")))
+        passages, removed, texts = zip(*rows) if rows else ((), (), ())
+        spans = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
+        out = pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(passages, spans), pa.array(removed, pa.int64()),
+             pa.array(texts, pa.string())], names=["id", "passages", "removed_chars", "text"])
+        yield out.filter(pa.array([bool(p) for p in passages], pa.bool_()))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       least: int = PASSAGE_BYTES) -> DataFrame:
     """One row per document that has repeated passages: ``(id, passages, removed_chars, text)``.
 
-    ``passages`` are the stretches, in characters, made of chunks that also occur
-    elsewhere, of ``least`` bytes or more; chunk ends blur their edges by a few
-    words.  ``text`` is what is left when the stretches that another place keeps
-    are removed.  Documents without such passages, null and empty texts have no
-    row.  Repeated rows are one document, so that each of them keeps the same.
-    Digests have 64 bits; a chance match is far shorter than a passage.
+    ``passages`` are the stretches, in characters, covered by windows of ``least``
+    bytes or more that also occur elsewhere in one piece; chunk ends blur their
+    edges by a few words.  ``text`` is what is left when the stretches that another
+    place keeps are removed.  Documents without such passages, null and empty texts
+    have no row.  Repeated rows are one document, so that each of them keeps the same.
+    Windows are recognised by a 64-bit hash.
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text != ''")
     texts = texts.withColumn("key", F.xxhash64("id", "text"))
-    chunks = texts.select("key", "text").mapInArrow(_chunked, "key bigint, digest bigint, place bigint, length int")
-    repeated = (chunks.groupBy("digest").agg(F.min("key").alias("keeper"), F.max("key").alias("other"),
-                                             F.max(F.col("place") % 2).alias("again"))
+    windows = texts.select("key", "text").mapInArrow(_windows(least), "key bigint, digest bigint, place bigint, length int")
+    repeated = (windows.groupBy("digest").agg(F.min("key").alias("keeper"), F.max("key").alias("other"),
+                                              F.max(F.col("place") % 2).alias("again"))
                 .where("keeper < other or again = 1").select("digest", "keeper").checkpoint())
-    found = (chunks.join(broadcast_counted(repeated), "digest")
-             .groupBy("key").agg(F.sum("length").alias("bytes"), F.collect_set(F.struct(
+    found = (windows.join(broadcast_counted(repeated), "digest")
+             .groupBy("key").agg(F.collect_set(F.struct(
                  F.expr("place div 2").alias("start"), F.col("length").cast("bigint").alias("length"),
-                 (F.expr("place % 2 = 1") | (F.col("key") != F.col("keeper"))).alias("gone"))).alias("chunks"))
-             .where(F.col("bytes") >= least).select("key", "chunks").checkpoint())
+                 (F.expr("place % 2 = 1") | (F.col("key") != F.col("keeper"))).alias("gone"))).alias("windows"))
+             .checkpoint())
     cut = texts.join(broadcast_counted(found.select("key")), "key", "left_semi").join(found, "key")
     id_type = texts.schema["id"].dataType.simpleString()
-    return cut.select("id", "text", "chunks").mapInArrow(
-        _cut(least), f"id {id_type}, passages array<struct<start: bigint, length: bigint>>, "
-                     "removed_chars bigint, text string").withColumnRenamed("id", id_col)
+    return cut.select("id", "text", "windows").mapInArrow(
+        _cut, f"id {id_type}, passages array<struct<start: bigint, length: bigint>>, "
+              "removed_chars bigint, text string").withColumnRenamed("id", id_col)
 
 
 def repeated_passages_of_documents(spark, base_dir: str) -> DataFrame:
