@@ -175,7 +175,10 @@ def panel_answers(observations: DataFrame, panel: int, *columns: str) -> DataFra
         asked = (observations.where(F.col("panel_id") == panel).select("obj_id").distinct()
                  .limit(MOST_QUESTIONS + 1).collect())
         if len(asked) <= MOST_QUESTIONS:
-            rows = observations.where(F.col("obj_id").isin([r.obj_id for r in asked]))
+            wanted = F.col("obj_id").isin([r.obj_id for r in asked if r.obj_id is not None])
+            if any(r.obj_id is None for r in asked):
+                wanted |= F.col("obj_id").isNull()
+            rows = observations.where(wanted)
     return current_answers(rows, "panel_id", *columns).where(F.col("panel_id") == panel)
 
 
