@@ -125,7 +125,7 @@ def ngrams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(first)
     short = (counts < n) & (counts > 0)
     grams = np.zeros(len(hashes), np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(hashes))):
         grams[:len(hashes) - k] = mix(grams[:len(hashes) - k] + hashes[k:] + np.uint64(k + 1))
     runs = np.maximum(counts - n + 1, short)
     tail = np.minimum(counts, n - 1) - short
