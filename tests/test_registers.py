@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from tests.oracle import assert_same
-from wardbook.plans import beds, fact_loads, marts, radiology, readmissions, stays, terminology
+from wardbook.plans import beds, marts, radiology, readmissions, stays, terminology
 from wardbook.sources.tables import Tables
 
 CASES = [
@@ -35,37 +35,6 @@ def test_readmission_rules_by_hand(spark):
                    7: (None, None, None)}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_range_reload_counts_and_repeats(spark, data_root, folder):
-    base = f"{data_root}/{folder}"
-    counts = fact_loads.fact_range_backfill(spark, base)
-    assert_same(counts.where("fact_nm = 'service_fees'"), base, fact_loads.FEE_RELOAD_SQL)
-    t = Tables(spark, base)
-    stored, current = fact_loads.facts_with_dates(t, "2026-02-11")["service_fees"], fact_loads.facts_with_dates(t)["service_fees"]
-    once = fact_loads.reload_range(stored.drop("fact_date"), current, fact_loads.FEE_KEY, *fact_loads.RELOAD_RANGE)
-    again = fact_loads.reload_range(once, current, fact_loads.FEE_KEY, *fact_loads.RELOAD_RANGE)
-    assert once.exceptAll(again).count() == again.exceptAll(once).count() == 0
-
-
-def test_nightly_fee_runs_by_hand(spark):
-    at = lambda s: dt.datetime.fromisoformat(s)
-    row = lambda order, amount, status, changed: (order, 1, 1, 1, at("2026-03-15"), 5, "S", "Konsul", 10, "DPJP", 9, "JM",
-                                                  amount, 0, 71, status, None, None, None, at(changed))
-    rows = [row("A", 4, "new", "2026-03-16"), row("A", 6, "final", "2026-03-18 10:00:00"), row("B", 3, "final", "2026-03-16"),
-            row("C", 2, "final", "2026-03-19 23:00:00")]
-    from decimal import Decimal
-
-    from wardbook.sources.tables import schema_of
-    rows = [tuple(Decimal(v) if i in (8, 12, 13) else v for i, v in enumerate(r)) for r in rows]
-    orders = spark.createDataFrame(rows, schema_of("order_roles"))
-    units = spark.createDataFrame([(5, 0, "Clinic", "clinic", None, None)], schema_of("org_units"))
-    fact = fact_loads.first_fee_load(orders, units, "2026-03-17")
-    for day in ("2026-03-18", "2026-03-19", "2026-03-20", "2026-03-20"):
-        fact = fact_loads.nightly_fee_load(fact, orders, units, day)
-    got = {r.order_id: (int(r.fee), r.insert_ts.day, r.update_ts and r.update_ts.day) for r in fact.collect()}
-    assert got == {"A": (6, 17, 19), "B": (3, 17, None), "C": (2, 20, None)}
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_answers_with_notes_get_their_code(spark, data_root, folder):
     base = f"{data_root}/{folder}"

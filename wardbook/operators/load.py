@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-INSERTED, MODIFIED, UNCHANGED = "inserted", "modified", "unchanged"
+INSERTED, MODIFIED, UNCHANGED, REMOVED = "inserted", "modified", "unchanged", "removed"
 
 
 def _same(cols: Sequence[str], left: str = "s", right: str = "t") -> Column:
@@ -34,7 +34,7 @@ def _key_join(keys: Sequence[str], left: str = "s", right: str = "t") -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
-def _row_match(keys: Sequence[str], left: str = "s", right: str = "t") -> Column:
+def row_match(keys: Sequence[str], left: str = "s", right: str = "t") -> Column:
     """Key equality for loads: part of a key may be NULL on both sides, but a wholly NULL key never matches."""
     return _same(keys, left, right) & reduce(lambda a, b: a | b, [F.col(f"{left}.{k}").isNotNull() for k in keys])
 
@@ -54,7 +54,7 @@ def diff(source: DataFrame, target: DataFrame, keys: Sequence[str],
     compare = [c for c in (compare or source.columns) if c not in keys]
     t = target.select(*keys, *compare).withColumn("_present", F.lit(True)).alias("t")
     s = source.alias("s")
-    joined = s.join(t, (_row_match if null_keys else _key_join)(keys), "left")
+    joined = s.join(t, (row_match if null_keys else _key_join)(keys), "left")
     change = (F.when(F.col("t._present").isNull(), F.lit(INSERTED))
               .when(_same(compare), F.lit(UNCHANGED))
               .otherwise(F.lit(MODIFIED)))
@@ -80,7 +80,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            reset: Mapping[str, object] | None = None,
            scope: Mapping[str, object] | None = None,
            guard: Column | None = None,
-           change_col: str | None = None) -> DataFrame:
+           change_col: str | None = None, before_col: str | None = None,
+           owners: Sequence[str] = ()) -> DataFrame:
     """Type-1 merge of ``source`` into ``target``; returns the next target state.
 
     * Modified keys take the source values, new keys are appended, target-only
@@ -94,6 +95,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     * ``guard`` is a predicate over aliases ``s`` (source) and ``t`` (target);
       a modification for which it is false is refused and the target row kept.
     * ``change_col`` adds a column naming what happened to each row.
+    * ``before_col`` adds, for changed and removed rows, the target row as it
+      was; ``change_col`` is then NULL for unchanged rows.
+    * ``owners`` are columns for whose values the source is complete: target
+      rows of an owner that the source names, but not this row, are removed.
+      They stay in the result, marked ``removed`` in ``change_col``.
     """
     compare = [c for c in (compare or source.columns) if c not in keys]
     value_cols = [c for c in source.columns if c not in keys]
@@ -102,11 +108,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
         in_scope = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in scope.items()])
         outside = target.where(~in_scope)
         target = target.where(in_scope)
+    columns = target.columns
+    if owners:
+        named = source.select(*[F.col(c).alias(f"_{c}") for c in owners]).distinct().withColumn("_owned", F.lit(True))
+        on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in owners])
+        target = target.join(named, on, "left").drop(*[f"_{c}" for c in owners])
     # presence markers, since a key column may itself be NULL
     t_present = F.col("t._t_present").isNotNull()
     s_present = F.col("s._s_present").isNotNull()
     joined = target.withColumn("_t_present", F.lit(True)).alias("t").join(
-        source.withColumn("_s_present", F.lit(True)).alias("s"), _row_match(keys), "full")
+        source.withColumn("_s_present", F.lit(True)).alias("s"), row_match(keys), "full")
     modified = t_present & s_present & ~_same(compare)
     if guard is not None:
         modified = modified & guard
@@ -126,9 +137,12 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
         elif reset and c in reset:
             expr = F.when(take_source, F.lit(reset[c])).otherwise(expr)
         out.append(expr.alias(c))
+    removed = (t_present & ~s_present & F.coalesce(F.col("t._owned"), F.lit(False))) if owners else F.lit(False)
     if change_col:
-        out.append(F.when(inserted, F.lit(INSERTED)).when(modified, F.lit(MODIFIED))
-                   .otherwise(F.lit(UNCHANGED)).alias(change_col))
+        out.append(F.when(inserted, F.lit(INSERTED)).when(modified, F.lit(MODIFIED)).when(removed, F.lit(REMOVED))
+                   .otherwise(F.lit(None if before_col else UNCHANGED)).alias(change_col))
+    if before_col:
+        out.append(F.when(modified | removed, F.struct(*[F.col(f"t.{c}").alias(c) for c in columns])).alias(before_col))
     result = joined.select(*out)
     if scope:
         carried = outside
@@ -140,7 +154,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def insert_new(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert-only load: append source rows whose key is unseen; existing keys keep their first value."""
-    fresh = source.alias("s").join(target.select(*keys).alias("t"), _row_match(keys), "left_anti")
+    fresh = source.alias("s").join(target.select(*keys).alias("t"), row_match(keys), "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
 

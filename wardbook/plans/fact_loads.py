@@ -9,53 +9,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import date_lit, shift_days, ts_lit
-from wardbook.operators.load import INSERTED, MODIFIED, UNCHANGED, diff, upsert
+from wardbook.operators.load import INSERTED, MODIFIED, UNCHANGED
 from wardbook.plans.forms import lab_results_frame
 from wardbook.plans.orders import SERVICE_FEES_SQL, service_fees_frame
 from wardbook.plans.pharmacy import dispense_lines_frame
-from wardbook.session import checkpoint_dir
+from wardbook.session import checkpoint_dir, scratch_path
+from wardbook.sources.stored import StoredTable
 from wardbook.sources.tables import Tables
 
 FEE_KEY = ["order_id", "role_no"]
+FEE_COLUMNS = ["order_id", "role_no", "employee_id", "fee", "facility_fee", "category", "payer_class", "status_cd"]
 FEE_STAMPS = ("insert_ts", "update_ts")
+FEE_FACT = ("order_id string, role_no int, employee_id bigint, fee decimal(16,2), facility_fee decimal(25,2), category string, "
+            "payer_class string, status_cd string, fact_date date, insert_ts timestamp_ntz, update_ts timestamp_ntz")
 FIRST_LOAD, LAST_RUN = "2026-03-17", "2026-03-31"
 LOOKBACK_DAYS = 2
 
 
-def first_fee_load(order_roles: DataFrame, orgs: DataFrame, load_date: str) -> DataFrame:
-    """The fee fact from all rows known on ``load_date``."""
-    known = order_roles.where(F.col("updated_dttm") < ts_lit(load_date))
-    return service_fees_frame(known, orgs).withColumns(
-        {FEE_STAMPS[0]: ts_lit(load_date), FEE_STAMPS[1]: F.lit(None).cast("timestamp_ntz")})
+def days(first: str, last: str) -> list[str]:
+    """All dates from ``first`` to ``last``."""
+    start = dt.date.fromisoformat(first)
+    return [(start + dt.timedelta(days=k)).isoformat() for k in range((dt.date.fromisoformat(last) - start).days + 1)]
 
 
-def nightly_fee_load(fact: DataFrame, order_roles: DataFrame, orgs: DataFrame, run_date: str,
-                     lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The stored fee ``fact`` after the run of ``run_date``.
+def run_version(run_date: str) -> int:
+    """The version number of the load of a date, such as 20260331."""
+    return int(run_date.replace("-", ""))
 
-    Fees are recomputed, from all their rows, for the orders ordered or changed in the whole days
-    before the run date; the scan for them reads three columns.  New keys are added, changed rows
-    take the new values and an update stamp, all others stay.
+
+def fee_fact(spark: SparkSession, folder: str) -> StoredTable:
+    """The stored fee fact, with one partition for each day of orders."""
+    return StoredTable(spark, folder, FEE_FACT, F.col("fact_date"))
+
+
+def dated_fees(order_roles: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Service fees with the day of their order's earliest row as ``fact_date``."""
+    ordered = order_roles.groupBy("order_id").agg(F.to_date(F.min("order_dttm")).alias("fact_date"))
+    return service_fees_frame(order_roles, orgs).join(ordered, "order_id")
+
+
+def load_fees(fact: StoredTable, order_roles: DataFrame, orgs: DataFrame, run_date: str,
+              lookback_days: int = LOOKBACK_DAYS) -> dict[str, int] | None:
+    """Merge the run of ``run_date`` into the stored fee fact; returns its totals, or None if it was done before.
+
+    The first load takes all rows known on its date.  Later ones recompute, from all their rows, the orders that were
+    ordered or changed in the whole days before the run date; the scan for them reads three columns.  New keys are added,
+    changed rows take the new values and an update stamp, and all others stay.  Only the days
+    that these orders belong to are written.
     """
     end, start = ts_lit(run_date), ts_lit(shift_days(run_date, -lookback_days))
     known = order_roles.where(F.col("updated_dttm") < end)
-    recent = reduce(lambda a, b: a | b, [(F.col(c) >= start) & (F.col(c) < end) for c in ("order_dttm", "updated_dttm")])
-    touched = known.where(recent).select("order_id").distinct()
-    fees = service_fees_frame(known.join(touched, "order_id", "left_semi"), orgs)
-    return upsert(fact, fees, FEE_KEY, audit=FEE_STAMPS, run_ts=end)
+    if any(v < run_version(run_date) for v in fact.versions()):
+        recent = reduce(lambda a, b: a | b, [(F.col(c) >= start) & (F.col(c) < end) for c in ("order_dttm", "updated_dttm")])
+        known = known.join(known.where(recent).select("order_id").distinct(), "order_id", "left_semi")
+    return fact.merge(dated_fees(known, orgs), FEE_KEY, run_version(run_date), compare=FEE_COLUMNS, audit=FEE_STAMPS, run_ts=end)
+
+
+def load_fee_days(fact: StoredTable, t: Tables, first_load: str = FIRST_LOAD, last_run: str = LAST_RUN) -> None:
+    """A first load and one run for each day after it; runs that were done before are left out."""
+    for day in days(first_load, last_run):
+        load_fees(fact, t.order_roles, t.org_units, day)
 
 
 def fee_fact_nightly_loads(spark: SparkSession, base_dir: str, first_load: str = FIRST_LOAD,
-                           last_run: str = LAST_RUN) -> DataFrame:
-    """The fee fact after a first load and one run for each day after it."""
-    checkpoint_dir(spark)
-    t = Tables(spark, base_dir)
-    fact = first_fee_load(t.order_roles, t.org_units, first_load)
-    day, last = dt.date.fromisoformat(first_load), dt.date.fromisoformat(last_run)
-    while day < last:
-        day += dt.timedelta(days=1)
-        fact = nightly_fee_load(fact.checkpoint(), t.order_roles, t.org_units, day.isoformat())
-    return fact
+                           last_run: str = LAST_RUN, folder: str | None = None) -> DataFrame:
+    """The fee fact stored in ``folder``, by default a new one, after a first load and one run for each day after it."""
+    fact = fee_fact(spark, folder or scratch_path(spark, "fee-fact"))
+    load_fee_days(fact, Tables(spark, base_dir), first_load, last_run)
+    return fact.read().select(*FEE_COLUMNS, *FEE_STAMPS)
 
 
 RELOAD_RANGE = ("2026-02-01", "2026-02-10")
@@ -72,9 +93,8 @@ def facts_with_dates(t: Tables, before: str | None = None) -> dict[str, DataFram
         return table if before is None else table.where(F.col("updated_dttm") < ts_lit(before))
 
     orders = rows("order_roles")
-    ordered = orders.groupBy("order_id").agg(F.to_date(F.min("order_dttm")).alias("fact_date"))
     return {
-        "service_fees": service_fees_frame(orders, t.org_units).join(ordered, "order_id"),
+        "service_fees": dated_fees(orders, t.org_units),
         "dispense_lines_fact": dispense_lines_frame(rows("dispense_lines")).withColumn("fact_date", F.to_date("dispense_dttm")),
         "lab_results": lab_results_frame(rows("observations"), orders).withColumn("fact_date", F.to_date("obs_dttm")),
     }
@@ -84,27 +104,39 @@ FACT_KEYS = {"service_fees": FEE_KEY, "dispense_lines_fact": ["prescription_id",
              "lab_results": ["order_id", "obj_id"]}
 
 
-def fact_range_backfill(spark: SparkSession, base_dir: str, first: str = RELOAD_RANGE[0],
-                        last: str = RELOAD_RANGE[1]) -> DataFrame:
-    """What a reload of a past date range adds to and corrects in the fee, dispense and lab result facts."""
-    t = Tables(spark, base_dir)
-    stored, current = facts_with_dates(t, shift_days(last, 1)), facts_with_dates(t)
+def reload_range(fact: StoredTable, current: DataFrame, keys: list[str], first: str, last: str, version: int) -> DataFrame:
+    """Merge the rows of ``current`` dated in the range into a stored fact; all other stored rows stay as they are.
+
+    Returns ``(fact_date, inserted, modified, unchanged)`` for each day with reloaded rows.
+    """
+    checkpoint_dir(fact.spark)
+    rows = in_range(current, first, last).checkpoint()
+    fact.merge(rows, keys, version, compare=[c for c in rows.columns if c != "fact_date"])
+    changes = fact.changes(after=version - 1, upto=version).groupBy(F.col("after.fact_date").alias("fact_date")).agg(
+        *[F.count_if(F.col("change") == c).alias(c) for c in (INSERTED, MODIFIED)])
+    return rows.groupBy("fact_date").agg(F.count("*").alias("n")).join(changes, "fact_date", "left").select(
+        "fact_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in (INSERTED, MODIFIED)],
+        (F.col("n") - F.coalesce(INSERTED, F.lit(0)) - F.coalesce(MODIFIED, F.lit(0))).alias(UNCHANGED))
+
+
+def fact_range_backfill(spark: SparkSession, base_dir: str, first: str = RELOAD_RANGE[0], last: str = RELOAD_RANGE[1],
+                        folder: str | None = None) -> DataFrame:
+    """What a reload of a past date range adds to and corrects in the fee, dispense and lab result facts.
+
+    The facts are stored in ``folder``.  Where they are not, they are first loaded from what was known after the range.
+    """
+    t, folder = Tables(spark, base_dir), folder or scratch_path(spark, "facts")
+    earlier, current = facts_with_dates(t, shift_days(last, 1)), facts_with_dates(t)
     counts = []
     for name, keys in FACT_KEYS.items():
-        rows = in_range(current[name], first, last)
-        values = [c for c in rows.columns if c != "fact_date"]
-        changes = diff(rows, stored[name], keys, compare=values, null_keys=True)
-        counts.append(changes.groupBy("fact_date").agg(
-            *[F.count_if(F.col("change_type") == c).alias(c) for c in (INSERTED, MODIFIED, UNCHANGED)])
-            .select(F.lit(name).alias("fact_nm"), "fact_date", INSERTED, MODIFIED, UNCHANGED))
+        fact = StoredTable(spark, f"{folder}/{name}", earlier[name].schema, F.col("fact_date"))
+        if not fact.versions():
+            fact.merge(earlier[name], keys, 1, moving=False)
+        counts.append(reload_range(fact, current[name], keys, first, last, fact.versions()[-1] + 1).select(
+            F.lit(name).alias("fact_nm"), "fact_date", INSERTED, MODIFIED, UNCHANGED))
     return reduce(DataFrame.unionByName, counts)
 
 
-def reload_range(fact: DataFrame, current: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
-    """The stored ``fact`` after the rows of ``current`` dated in the range are merged in; all others stay."""
-    return upsert(fact, in_range(current, first, last).drop("fact_date"), keys)
-
-
 def _as_of(sql: str, before: str) -> str:
     """The same result computed only from source rows changed before a time."""
     for table in ("order_roles", "dispense_lines", "observations"):
