@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 INSERTED, MODIFIED, UNCHANGED, REMOVED = "inserted", "modified", "unchanged", "removed"
 
 
-def _same(cols: Sequence[str], left: str = "s", right: str = "t") -> Column:
+def same_values(cols: Sequence[str], left: str = "s", right: str = "t") -> Column:
     """Null-safe equality of every listed column between two aliases."""
     conds = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
     return reduce(lambda a, b: a & b, conds, F.lit(True))
@@ -36,7 +36,7 @@ def _key_join(keys: Sequence[str], left: str = "s", right: str = "t") -> Column:
 
 def row_match(keys: Sequence[str], left: str = "s", right: str = "t") -> Column:
     """Key equality for loads: part of a key may be NULL on both sides, but a wholly NULL key never matches."""
-    return _same(keys, left, right) & reduce(lambda a, b: a | b, [F.col(f"{left}.{k}").isNotNull() for k in keys])
+    return same_values(keys, left, right) & reduce(lambda a, b: a | b, [F.col(f"{left}.{k}").isNotNull() for k in keys])
 
 
 def diff(source: DataFrame, target: DataFrame, keys: Sequence[str],
@@ -56,7 +56,7 @@ def diff(source: DataFrame, target: DataFrame, keys: Sequence[str],
     s = source.alias("s")
     joined = s.join(t, (row_match if null_keys else _key_join)(keys), "left")
     change = (F.when(F.col("t._present").isNull(), F.lit(INSERTED))
-              .when(_same(compare), F.lit(UNCHANGED))
+              .when(same_values(compare), F.lit(UNCHANGED))
               .otherwise(F.lit(MODIFIED)))
     return joined.select(*[F.col(f"s.{c}").alias(c) for c in source.columns], change.alias(change_col))
 
@@ -118,7 +118,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     s_present = F.col("s._s_present").isNotNull()
     joined = target.withColumn("_t_present", F.lit(True)).alias("t").join(
         source.withColumn("_s_present", F.lit(True)).alias("s"), row_match(keys), "full")
-    modified = t_present & s_present & ~_same(compare)
+    modified = t_present & s_present & ~same_values(compare)
     if guard is not None:
         modified = modified & guard
     inserted = s_present & ~t_present
