@@ -80,24 +80,30 @@ def _scored(order: int):
         lengths = np.diff(found.first)
         score = np.zeros(len(found.hashes))
         if len(score):
-            answers = answers.sort_by("bucket")
-            totals = np.concatenate([_values(x.as_py(), 8) for x in answers["totals"]]).astype(np.int64)
-            by_length = ending_grams(found, order)
             text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+            # the n-grams of a piece take many times its size, so each array goes as soon as it has served
+            by_length = ending_grams(found, order)
             keys = np.concatenate([grams[there] for grams, there in by_length])
-            texts_of = np.concatenate([text[there] for _, there in by_length])
-            sorting = np.argsort(keys, kind="stable")  # texts stay in order within each n-gram
+            by_length = [there for _, there in by_length]
+            texts_of = np.concatenate([text[there] for there in by_length])
+            sorting = np.argsort(keys, kind="stable").astype(np.int32)  # texts stay in order within each n-gram
             keys, texts_of = keys[sorting], texts_of[sorting]
             new = np.r_[True, keys[1:] != keys[:-1]]
+            del keys
             run = np.flatnonzero(new | np.r_[True, texts_of[1:] != texts_of[:-1]])
-            own = np.diff(np.r_[run, len(keys)])
-            elsewhere = np.empty(len(keys), np.int64)
-            elsewhere[sorting] = np.repeat(totals[1:][np.cumsum(new)[run] - 1] - own, own)
+            del texts_of
+            own = np.diff(np.r_[run, len(new)])
+            gram = np.cumsum(new, dtype=np.int32)[run]  # 0 is the empty n-gram
+            del new, run
+            totals = np.concatenate([_values(x.as_py(), 8) for x in answers.sort_by("bucket")["totals"]]).astype(np.int64)
+            elsewhere = np.empty(len(sorting), np.int64)
+            elsewhere[sorting] = np.repeat(totals[gram] - own, own)
+            del sorting, gram, own
             others = totals[0] - lengths[text]
             context = others  # how often the words before occur in other documents
             score = -np.log10(np.maximum(others, 1))
             at = 0
-            for _, there in by_length:
+            for there in by_length:
                 count = np.zeros(len(score), np.int64)
                 count[there] = elsewhere[at:at + there.sum()]
                 at += there.sum()
