@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from wardbook.llm.repeats import chunk_ends, repeated_passages
+from wardbook.llm.repeats import chunk_ends, digest_filter, may_be_in, repeated_passages
 from wardbook.llm.words import utf8
 
 
@@ -70,3 +70,12 @@ def test_a_text_made_of_common_phrases_stays(spark):
     rows = [(i, letters(90) + sentence[i:i + 120] + letters(90)) for i in range(0, 500, 10)]
     docs = spark.createDataFrame([*rows, (1000, sentence)], "doc_id long, text string")
     assert 1000 not in {r.doc_id for r in repeated_passages(docs, least=125).collect()}
+
+
+def test_the_filter_passes_all_digests_it_was_given(spark):
+    rng = np.random.default_rng(3)
+    inside, others = rng.integers(-1 << 63, 1 << 63, (2, 30_000))
+    filled = digest_filter(spark.createDataFrame([(int(x),) for x in inside], "digest long"))
+    assert may_be_in(inside.view(np.uint64), filled).all()
+    assert may_be_in(others.view(np.uint64), filled).mean() < 0.1
+    assert not may_be_in(others.view(np.uint64), digest_filter(spark.createDataFrame([], "digest long"))).any()

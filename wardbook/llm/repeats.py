@@ -25,6 +25,7 @@ from wardbook.session import checkpoint_dir
 RADIUS = 11
 LONGEST = 1024
 PASSAGE_BYTES = 140
+SLICE_BITS, MOST_BITS = 18, 29
 
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 _NEVER = np.uint32(0xFFFFFFFF)
@@ -65,8 +66,34 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ends[ends > 0]
 
 
-def _windows(least: int):
-    """From the start of each chunk, the fewest whole chunks that hold ``least`` bytes."""
+def digest_filter(digests: DataFrame) -> np.ndarray:
+    """A bit for each value that the first bits of a digest can have, set where ``digests`` has one that begins so.
+
+    There are some sixteen bits for each digest, but never more than 64 megabytes of them: with very many digests
+    the filter lets more others pass.  Tasks fill slices of it.
+    """
+    bits = min(MOST_BITS, max(SLICE_BITS, (16 * digests.count()).bit_length()))
+
+    def filled(key: tuple, table: pa.Table) -> pa.Table:
+        slice_ = np.zeros(1 << SLICE_BITS, bool)
+        slice_[table["place"].to_numpy() & ((1 << SLICE_BITS) - 1)] = True
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([np.packbits(slice_).tobytes()])})
+
+    places = digests.select(F.shiftrightunsigned("digest", 64 - bits).alias("place")).withColumn("slice", F.shiftright("place", SLICE_BITS))
+    out = np.zeros((1 << bits - SLICE_BITS, 1 << SLICE_BITS - 3), np.uint8)
+    for row in places.groupBy("slice").applyInArrow(filled, "slice bigint, bits binary").collect():
+        out[row.slice] = np.frombuffer(row.bits, np.uint8)
+    return out.ravel()
+
+
+def may_be_in(digests: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """Which digests the filter has a bit for: all that went into it, and few others."""
+    place = digests >> np.uint64(65 - (8 * len(filled)).bit_length())
+    return (filled[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+
+
+def _windows(least: int, wanted=None):
+    """From the start of each chunk, the fewest whole chunks that hold ``least`` bytes; only those that a filter lets pass."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most_bytes=1 << 20):
             data, offsets = utf8(batch.column(1))
@@ -78,6 +105,9 @@ def _windows(least: int):
             ends = ends[np.searchsorted(ends, starts + least)]
             raw, digest = data.tobytes(), xxhash.xxh3_64_intdigest
             digests = np.fromiter((digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(ends))
+            if wanted is not None:
+                kept = may_be_in(digests, wanted.value)
+                starts, ends, text, digests = starts[kept], ends[kept], text[kept], digests[kept]
             order = np.lexsort((starts, digests, text))
             again = np.zeros(len(ends), bool)
             again[order[1:]] = (text[order[1:]] == text[order[:-1]]) & (digests[order[1:]] == digests[order[:-1]])
@@ -156,11 +186,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text != ''")
     texts = texts.withColumn("key", F.xxhash64("id", "text"))
-    windows = texts.select("key", "text").mapInArrow(_windows(least), "key bigint, digest bigint, place bigint, length int")
+    schema = "key bigint, digest bigint, place bigint, length int"
+    windows = texts.select("key", "text").mapInArrow(_windows(least), schema)
     repeated = (windows.groupBy("digest").agg(F.min("key").alias("keeper"), F.max("key").alias("other"),
                                               F.max(F.col("place") % 2).alias("again"))
                 .where("keeper < other or again = 1").select("digest", "keeper").checkpoint())
-    found = (windows.join(broadcast_counted(repeated), "digest")
+    # the windows are cut again, not stored, and only those that may repeat leave their task
+    wanted = docs.sparkSession.sparkContext.broadcast(digest_filter(repeated))
+    found = (texts.select("key", "text").mapInArrow(_windows(least, wanted), schema).join(repeated, "digest")
              .groupBy("key").agg(F.collect_set(F.struct(
                  F.expr("place div 2").alias("start"), F.col("length").cast("bigint").alias("length"),
                  (F.expr("place % 2 = 1") | (F.col("key") != F.col("keeper"))).alias("gone"))).alias("windows"))
