@@ -4,6 +4,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from wardbook.plans import nightly
+from wardbook.plans.balances import fee_balances
+from wardbook.plans.fact_loads import fee_fact
 from wardbook.sources.sinks import latest_version
 
 JOBS = {"inpatient_status", "daily_kpi_mart", "procedure_tariffs", "clinician_remuneration", "table_row_counts"}
@@ -26,3 +28,20 @@ def test_rerun_changes_nothing_and_resume_skips_done_jobs(spark, sf001):
     stamped = latest_version(spark, os.path.join(wh, "daily_kpi_mart"))
     assert stamped.where(F.col("updated_ts").isNotNull()).count() == 0
     assert stamped.where(F.col("is_sent") != 0).count() == 0
+
+
+def test_dates_and_changes_follow_the_run(spark, sf001, tmp_path):
+    first, second = str(tmp_path / "a"), str(tmp_path / "b")
+    jobs = {"clinician_remuneration", "staff_headcount", "prescription_lines", "fee_fact", "fee_balances", "patient_dimension"}
+    for version, run_ts in ((1, "2026-03-10 00:00:00"), (2, "2026-04-10 00:00:00")):
+        log = nightly.run_nightly(spark, sf001, first, version, run_ts, only=jobs, second_warehouse=second)
+        assert {r.job for r in log.collect()} == jobs
+    periods = latest_version(spark, f"{first}/clinician_remuneration").select("period").distinct().collect()
+    assert {str(r.period) for r in periods} == {"2026-02-01", "2026-03-01"}
+    days = latest_version(spark, f"{first}/staff_headcount").select("report_date").distinct().collect()
+    assert {str(r.report_date) for r in days} == {"2026-03-10", "2026-04-10"}
+    lines = [latest_version(spark, f"{w}/prescription_lines") for w in (first, second)]
+    assert lines[0].count() > 0 and lines[0].exceptAll(lines[1]).count() == lines[1].exceptAll(lines[0]).count() == 0
+    fees, totals = fee_fact(spark, f"{first}/fee_fact").read(), fee_balances(spark, f"{first}/fee_balances").read()
+    done = fees.where("lower(trim(status_cd)) in ('final', 'verified')").groupBy("employee_id", "payer_class").count()
+    assert totals.where("fee_count > 0").select("employee_id", "payer_class", "fee_count").exceptAll(done).count() == 0

@@ -6,7 +6,7 @@
   token shared by a huge number of nodes is not a single-task hot spot) and
   one self-join; the label table is checkpointed each round to cut lineage.
 * ``ancestor_closure`` lists every ancestor-descendant pair of a parent-link
-  forest by repeated joins of the frontier with the parent links.
+  forest, with jumps twice as long in each round.
 """
 
 from __future__ import annotations
@@ -48,24 +48,22 @@ def ancestor_closure(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
     A parent missing from ``nodes`` ends a chain; a cycle stops where it
     returns to a node already on the chain, so each pair appears once with
-    its smallest depth.  The frontier grows one step per round and rounds
-    stop when it is empty.
+    its smallest depth.  Each round doubles the depth that is covered: the pairs so far, and the same
+    from where a jump as long as all of them leads.  Rounds stop when they find nothing new.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(nodes.sparkSession)
     ids = nodes.select(F.col(node).alias("id")).distinct()
-    links = (nodes.select(F.col(node).alias("child"), F.col(parent).alias("par"))
-             .join(ids.withColumnRenamed("id", "par"), "par", "left_semi"))
-    pairs = ids.select(F.col("id").alias("anc"), F.col("id").alias("desc"), F.lit(0).alias("depth"))
-    frontier = pairs
+    jumps = (nodes.select(F.col(node).alias("low"), F.col(parent).alias("high"))
+             .join(ids.withColumnRenamed("id", "high"), "high", "left_semi").distinct().checkpoint())
+    pairs, length = ids.select(F.col("id").alias("anc"), F.col("id").alias("desc"), F.lit(0).alias("depth")), 1
     while True:
-        step = (frontier.join(links, frontier["anc"] == links["child"])
-                .select(F.col("par").alias("anc"), "desc", (F.col("depth") + 1).alias("depth")))
-        step = step.join(pairs, ["anc", "desc"], "left_anti").groupBy("anc", "desc").agg(
-            F.min("depth").alias("depth")).checkpoint(eager=True)
-        if step.limit(1).count() == 0:
+        further = (pairs.join(jumps, F.col("anc") == F.col("low"))
+                   .groupBy(F.col("high").alias("anc"), "desc").agg((F.min("depth") + length).alias("depth"))
+                   .join(pairs, ["anc", "desc"], "left_anti").checkpoint())
+        if further.isEmpty():
             break
-        pairs = pairs.unionByName(step).checkpoint(eager=True)
-        frontier = step
+        pairs = pairs.unionByName(further).checkpoint()
+        onward = jumps.select(F.col("low").alias("high"), F.col("high").alias("end"))
+        jumps, length = jumps.join(onward, "high").select("low", F.col("end").alias("high")).distinct().checkpoint(), 2 * length
     return pairs.select(F.col("anc").alias("ancestor_id"), F.col("desc").alias("descendant_id"),
                         F.col("depth").cast("int").alias("depth"))

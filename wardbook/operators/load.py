@@ -81,7 +81,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            scope: Mapping[str, object] | None = None,
            guard: Column | None = None,
            change_col: str | None = None, before_col: str | None = None,
-           owners: Sequence[str] = ()) -> DataFrame:
+           owners: Sequence[str] = (), complete: bool = False) -> DataFrame:
     """Type-1 merge of ``source`` into ``target``; returns the next target state.
 
     * Modified keys take the source values, new keys are appended, target-only
@@ -100,6 +100,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     * ``owners`` are columns for whose values the source is complete: target
       rows of an owner that the source names, but not this row, are removed.
       They stay in the result, marked ``removed`` in ``change_col``.
+      With ``complete``, this holds for all target rows.
     """
     compare = [c for c in (compare or source.columns) if c not in keys]
     value_cols = [c for c in source.columns if c not in keys]
@@ -137,7 +138,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
         elif reset and c in reset:
             expr = F.when(take_source, F.lit(reset[c])).otherwise(expr)
         out.append(expr.alias(c))
-    removed = (t_present & ~s_present & F.coalesce(F.col("t._owned"), F.lit(False))) if owners else F.lit(False)
+    owned = F.coalesce(F.col("t._owned"), F.lit(False)) if owners else F.lit(complete)
+    removed = t_present & ~s_present & owned
     if change_col:
         out.append(F.when(inserted, F.lit(INSERTED)).when(modified, F.lit(MODIFIED)).when(removed, F.lit(REMOVED))
                    .otherwise(F.lit(None if before_col else UNCHANGED)).alias(change_col))

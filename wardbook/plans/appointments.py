@@ -99,10 +99,10 @@ FROM r WHERE r1 = 1 AND r2 = 1 AND r3 = 1
 UPCOMING_AS_OF = "2026-03-15 00:00:00"
 
 
-def upcoming_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tomorrow's live, publicly insured bookings with national id and insurance card filled in."""
+def upcoming_appointments(spark: SparkSession, base_dir: str, as_of: str = UPCOMING_AS_OF) -> DataFrame:
+    """The next day's live, publicly insured bookings with national id and insurance card filled in."""
     t = Tables(spark, base_dir)
-    tomorrow = date_lit(shift_days(UPCOMING_AS_OF, 1)[:10])
+    tomorrow = date_lit(shift_days(as_of, 1)[:10])
     bookings = t.appointments.where(
         (F.to_date("appointment_dttm") == tomorrow) & (F.col("payplan_id") == PUBLIC_INSURANCE)
         & (clean_lower("status_cd") != "cancelled"))
@@ -111,7 +111,7 @@ def upcoming_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
     by_number = latest.groupBy("medical_no").agg(
         F.min(F.struct("patient_id", valid_nik("nik").alias("nik"))).alias("_p")).select(
         "medical_no", F.col("_p.patient_id").alias("patient_id"), F.col("_p.nik").alias("nik"))
-    card = (t.admissions.where(F.col("admission_dttm") < ts_lit(UPCOMING_AS_OF))
+    card = (t.admissions.where(F.col("admission_dttm") < ts_lit(as_of))
             .select("patient_id", F.trim("card_no").alias("card_no")).where(F.length("card_no") == 13)
             .groupBy("patient_id").agg(F.max("card_no").alias("card_no")))
     b = bookings.select("appointment_id", F.trim("medical_no").alias("medical_no"), "appointment_dttm", "org_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,14 @@ def signed_totals(changes: DataFrame) -> DataFrame:
     return sums.where("more != 0 or worth != 0")
 
 
-def update_balances(balances: StoredTable, fact: StoredTable) -> None:
+def update_balances(balances: StoredTable, fact: StoredTable) -> dict[str, int]:
     """Bring the totals to the newest version of the fee fact, reading only what changed since they were last brought up to date.
 
     The totals after a load of the fact are stored under the number of that load, which is
     also how far the fact has been read: a run that broke off neither misses nor repeats a change.
+    Returns how many totals were added and changed.
     """
-    done = max(balances.versions(), default=None)
+    done, counts = max(balances.versions(), default=None), Counter()
     for version in fact.versions():
         if done is not None and version <= done:
             continue
@@ -47,7 +49,8 @@ def update_balances(balances: StoredTable, fact: StoredTable) -> None:
         totals = sums.join(held, BALANCE_KEY, "left").select(
             *BALANCE_KEY, (F.coalesce("held_count", F.lit(0)) + F.col("more")).alias("fee_count"),
             (F.coalesce("held_total", F.lit(0)) + F.col("worth")).cast("decimal(26,2)").alias("fee_total"), date_lit(run_date).alias("changed_on"))
-        balances.merge(totals, BALANCE_KEY, version, moving=False)
+        counts.update(balances.merge(totals, BALANCE_KEY, version, moving=False))
+    return dict(counts)
 
 
 def clinician_fee_balances(spark: SparkSession, base_dir: str, first_load: str = FIRST_LOAD, last_run: str = LAST_RUN) -> DataFrame:

@@ -13,6 +13,23 @@ from wardbook.plans.stays import inpatient_status_frame
 from wardbook.sources.tables import Tables
 
 
+def service_amounts(order_roles: DataFrame) -> DataFrame:
+    """``(admission_id, service_amount)``: the prices of an admission's done orders."""
+    # one pass over the current order rows: price over all of an order's rows, done-ness and
+    # the admission from its final or verified rows
+    is_done = clean_lower("status_cd").isin(DONE_ORDER_STATUSES)
+    per_order = current_order_rows(order_roles, "admission_id", "price").groupBy("order_id").agg(
+        F.max("price").alias("_price"), F.max(is_done).alias("_done"),
+        F.min(F.when(is_done, F.col("admission_id"))).alias("admission_id"))
+    return per_order.where("_done").groupBy("admission_id").agg(F.sum("_price").cast("decimal(25,2)").alias("service_amount"))
+
+
+def drug_amounts(dispense_lines: DataFrame) -> DataFrame:
+    """``(admission_id, drug_amount)``: what an admission's prescriptions were billed at."""
+    return dispense_headers_frame(dispense_lines).groupBy("admission_id").agg(
+        F.sum("billed_amount").cast("decimal(38,4)").alias("drug_amount"))
+
+
 def encounter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per clinical admission: stay flag and seconds, service and drug amounts, lab form fills.
 
@@ -22,15 +39,7 @@ def encounter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     status = inpatient_status_frame(t.admissions, t.stay_segments, t.org_units, with_seconds=True).select(
         "admission_id", "patient_id", "stay_ind", "total_seconds")
-    # one pass over the current order rows: price over all of an order's rows, done-ness and
-    # the admission from its final or verified rows
-    is_done = clean_lower("status_cd").isin(DONE_ORDER_STATUSES)
-    per_order = current_order_rows(t.order_roles, "admission_id", "price").groupBy("order_id").agg(
-        F.max("price").alias("_price"), F.max(is_done).alias("_done"),
-        F.min(F.when(is_done, F.col("admission_id"))).alias("admission_id"))
-    service = per_order.where("_done").groupBy("admission_id").agg(F.sum("_price").alias("service_amount"))
-    drug = dispense_headers_frame(t.dispense_lines).groupBy("admission_id").agg(
-        F.sum("billed_amount").alias("drug_amount"))
+    service, drug = service_amounts(t.order_roles), drug_amounts(t.dispense_lines)
     lab = (t.observations.where(F.col("panel_id") == 940).select("admission_id", "order_id").distinct()
            .groupBy("admission_id").agg(F.count(F.lit(1)).alias("lab_fills")))
     out = (status.join(service, "admission_id", "left")

@@ -27,14 +27,14 @@ KPI_INDICATORS = ["lab", "radiology", "surgery", "forensic", "outpatient", "emer
 
 
 def done_orders(order_roles: DataFrame) -> DataFrame:
-    """Per done order: its date (earliest order_dttm of its current rows) and indicator flags.
+    """Per done order: its date (earliest order_dttm of all its rows) and indicator flags.
 
     An order counts for an indicator if any of its final/verified current rows matches.
     """
-    done = done_order_rows(order_roles, "admission_id", "order_dttm", "org_id", "service_cd", "service_nm")
+    done = done_order_rows(with_order_time(order_roles), "admission_id", "ordered_dttm", "org_id", "service_cd", "service_nm")
     return done.groupBy("order_id").agg(
-        F.to_date(F.min("order_dttm")).alias("report_date"),
-        F.min("order_dttm").alias("order_time"),
+        F.to_date(F.min("ordered_dttm")).alias("report_date"),
+        F.min("ordered_dttm").alias("order_time"),
         F.min("admission_id").alias("admission_id"),
         F.max(F.col("org_id").isin(LAB_UNITS)).alias("lab"),
         F.max(F.col("org_id") == RADIOLOGY_UNIT).alias("radiology"),
@@ -83,9 +83,10 @@ DONE_ORDERS_SQL = """
 WITH c AS (SELECT * EXCLUDE (rn_cur) FROM (
   SELECT o.*, row_number() OVER (PARTITION BY order_id, role_no ORDER BY updated_dttm DESC, status_cd ASC,
       patient_id, admission_id, order_dttm, org_id, service_cd, service_nm, price, role_cd, employee_id, account_cd,
-      tarif_amount, discount, payplan_id, bill_id, invoice_no, paid_dttm) AS rn_cur
+      tarif_amount, discount, payplan_id, bill_id, invoice_no, paid_dttm) AS rn_cur,
+      min(order_dttm) OVER (PARTITION BY order_id) AS ordered_dttm
   FROM order_roles o) WHERE rn_cur = 1 AND lower(trim(status_cd)) IN ('final', 'verified'))
-SELECT order_id, CAST(min(order_dttm) AS DATE) AS report_date, min(order_dttm) AS order_time,
+SELECT order_id, CAST(min(ordered_dttm) AS DATE) AS report_date, min(ordered_dttm) AS order_time,
        min(admission_id) AS admission_id,
        bool_or(org_id IN (1400, 1401)) AS lab, bool_or(org_id = 1410) AS radiology,
        bool_or(service_cd IN ('SV030', 'SV031')) AS surgery, bool_or(org_id = 1600) AS forensic,

@@ -7,6 +7,11 @@ is written, a row (version, job, rows) is appended to the run log under
 already logged and redoes the rest.  Rerunning a version rewrites it from
 the previous version, so the result is the same.
 
+The date of the run time is passed to every job that looks back from a date (``as_of``), and the day before it to
+those that report a day (``day``).  After these jobs, which compute their whole table, come the loads that
+merge only changes into stored tables (``plans.incremental``).  A second warehouse gets the same
+prescription lines.
+
 Within a run, the intermediates many jobs share (current rows of the order,
 dispense and answer sources, latest patient rows, patient versions) are
 materialised once in the run's staging folder and read back by every job
@@ -15,19 +20,24 @@ that needs them.
 
 from __future__ import annotations
 
+import inspect
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.scalar import ts_lit
+from wardbook.functions.scalar import shift_days, ts_lit
 from wardbook.plans.catalog import LAYERS
 from wardbook.plans.common import staged_intermediates
+from wardbook.plans.incremental import INCREMENTAL
 from wardbook.plans.loads import load
 from wardbook.session import scratch_path
-from wardbook.sources.sinks import path_exists
+from wardbook.sources.sinks import latest_version, path_exists, write_version
 
+#: Tables that both warehouses hold.
+SHARED = {"prescription_lines"}
 RUN_LOG_SCHEMA = "version long, step_no int, layer string, job string, rows_written long, seconds double"
 
 
@@ -38,27 +48,46 @@ def _done_jobs(spark: SparkSession, log_dir: str, version: int) -> set[str]:
     return {r.job for r in done.collect()}
 
 
+def dates_for(job: Callable, run_ts: str) -> dict[str, str]:
+    """The dates that a job takes, for a run at ``run_ts``."""
+    dates = {"as_of": run_ts[:10], "day": shift_days(run_ts[:10], -1)[:10]}
+    return {k: v for k, v in dates.items() if k in inspect.signature(job).parameters}
+
+
 def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, version: int, run_ts: str,
-                only: set[str] | None = None) -> DataFrame:
+                only: set[str] | None = None, second_warehouse: str | None = None) -> DataFrame:
     """Run (or resume) one nightly load; returns the run log of this version."""
     log_dir = os.path.join(warehouse_dir, "_runs")
     done = _done_jobs(spark, log_dir, version)
     stamp = ts_lit(run_ts)
-    step = 0
     staging = os.path.join(warehouse_dir, "_staging", f"v{version}-{os.getpid()}-{int(time.time())}")
+
+    def full(name: str, job: Callable) -> int:
+        rows = load(spark, name, job(spark, source_dir, **dates_for(job, run_ts)), os.path.join(warehouse_dir, name), version, stamp)
+        if second_warehouse and name in SHARED:
+            write_version(latest_version(spark, os.path.join(warehouse_dir, name), before=version + 1),
+                          os.path.join(second_warehouse, name), version)
+        return rows
+
+    def changes(name: str, job: Callable) -> int:
+        return sum((job(spark, source_dir, warehouse_dir, run_ts[:10]) or {}).values())
+
+    def run(steps: list[tuple], number: int, load_job: Callable) -> int:
+        for layer, name, job in steps:
+            if only is not None and name not in only:
+                continue
+            number += 1
+            if name in done:
+                continue
+            start = time.time()
+            rows = load_job(name, job)
+            spark.createDataFrame([(version, number, layer, name, rows, round(time.time() - start, 3))],
+                                  RUN_LOG_SCHEMA).write.mode("append").parquet(log_dir)
+        return number
+
     with staged_intermediates(staging):
-        for layer, jobs in LAYERS:
-            for name, job in jobs.items():
-                if only is not None and name not in only:
-                    continue
-                step += 1
-                if name in done:
-                    continue
-                start = time.time()
-                rows = load(spark, name, job(spark, source_dir), os.path.join(warehouse_dir, name), version, stamp)
-                entry = spark.createDataFrame([(version, step, layer, name, rows, round(time.time() - start, 3))],
-                                              RUN_LOG_SCHEMA)
-                entry.write.mode("append").parquet(log_dir)
+        number = run([(layer, name, job) for layer, jobs in LAYERS for name, job in jobs.items()], 0, full)
+    run([("incremental", name, job) for name, job in INCREMENTAL.items()], number, changes)
     return spark.read.parquet(log_dir).where(F.col("version") == version)
 
 

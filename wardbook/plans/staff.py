@@ -91,15 +91,15 @@ def active_staff(staff: DataFrame, as_of: str = HEADCOUNT_AS_OF) -> DataFrame:
     return staff.where((clean_lower("status_cd") == "active") & (F.col("hired_date") <= date_lit(as_of)))
 
 
-def staff_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+def staff_headcount(spark: SparkSession, base_dir: str, as_of: str = HEADCOUNT_AS_OF) -> DataFrame:
     """Active staff on the report date per profession group, every group reported (0 allowed)."""
-    staff = active_staff(Tables(spark, base_dir).staff)
+    staff = active_staff(Tables(spark, base_dir).staff, as_of)
     mapping = F.create_map(*[F.lit(x) for kv in PROFESSION_GROUPS.items() for x in kv])
     group = F.coalesce(F.try_element_at(mapping, F.col("profession_cd")), F.lit("unknown"))
     counts = staff.groupBy(group.alias("employee_group")).agg(F.count(F.lit(1)).alias("total"))
     groups = spark.createDataFrame([(g,) for g in GROUPS], "employee_group string")
     return groups.join(counts, "employee_group", "left").select(
-        date_lit(HEADCOUNT_AS_OF).alias("report_date"), "employee_group",
+        date_lit(as_of).alias("report_date"), "employee_group",
         F.coalesce("total", F.lit(0)).cast("long").alias("total"))
 
 
@@ -112,18 +112,18 @@ FROM (VALUES {", ".join(f"('{g}')" for g in GROUPS)}) k(g) LEFT JOIN s ON s.g =
 """
 
 
-def staffing_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+def staffing_mart(spark: SparkSession, base_dir: str, as_of: str = HEADCOUNT_AS_OF) -> DataFrame:
     """Per-profession active staff counts stacked into one mart, tagged with their list position.
 
     One aggregation over the staff table is joined to the fixed profession
     list, instead of one query per profession view.
     """
-    staff = active_staff(Tables(spark, base_dir).staff)
+    staff = active_staff(Tables(spark, base_dir).staff, as_of)
     counts = staff.groupBy("profession_cd").agg(F.count(F.lit(1)).alias("total"))
     listed = spark.createDataFrame([(i + 1, p) for i, p in enumerate(PROFESSIONS)],
                                    "source_no int, profession_cd string")
     return listed.join(counts, "profession_cd", "left").select(
-        date_lit(HEADCOUNT_AS_OF).alias("report_date"), "source_no", "profession_cd",
+        date_lit(as_of).alias("report_date"), "source_no", "profession_cd",
         F.coalesce("total", F.lit(0)).cast("long").alias("total"))
 
 

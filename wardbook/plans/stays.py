@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.scalar import clean_lower, hms, seconds_between, ts_lit
+from wardbook.functions.scalar import clean_lower, hms, previous_month, seconds_between, shift_days, ts_lit
 from wardbook.operators.extract import changed_entities
 from wardbook.operators.extract import target_slice as extract_target_slice
 from wardbook.operators.keys import top_rank
@@ -290,11 +290,11 @@ SELECT census_date, org_id, count(DISTINCT admission_id) AS patient_count FROM (
 CHARGES_DAY = "2026-02-15"
 
 
-def inpatient_daily_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+def inpatient_daily_charges(spark: SparkSession, base_dir: str, day: str = CHARGES_DAY) -> DataFrame:
     """Charge lines of one day's census of inpatients not on public insurance: orders and drugs."""
     t = Tables(spark, base_dir)
     adm = t.admissions
-    census = census_frame(adm, CHARGES_DAY, CHARGES_DAY).select("admission_id").distinct()
+    census = census_frame(adm, day, day).select("admission_id").distinct()
     payers = census.join(adm.where(F.col("payplan_id") != 71).select("admission_id"), "admission_id", "left_semi")
     orders = t.order_roles.join(payers, "admission_id", "left_semi")
     done = orders.groupBy("order_id").agg(
@@ -345,19 +345,19 @@ SELECT CAST(admission_dttm AS DATE) AS visit_date, source_flag, stay_ind, count(
 FROM admissions GROUP BY 1, 2, 3
 """
 
-CHANGE_WINDOW = ("2026-03-18 00:00:00", "2026-03-20 00:00:00")
+CHANGES_AS_OF = "2026-03-20"
 
 
-def changed_admissions_frame(t: Tables, window=CHANGE_WINDOW) -> DataFrame:
-    lo, hi = ts_lit(window[0]), ts_lit(window[1])
+def changed_admissions_frame(t: Tables, as_of: str = CHANGES_AS_OF) -> DataFrame:
+    lo, hi = ts_lit(shift_days(as_of, -2)), ts_lit(as_of)
     adm, (segs,) = changed_entities(t.admissions, [t.stay_segments], ["admission_id"],
                                     lambda f: (f["updated_dttm"] >= lo) & (f["updated_dttm"] < hi))
     return inpatient_status_frame(adm, segs, t.org_units)
 
 
-def changed_admissions_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Admissions touched in the window (directly or through a stay segment), with the flag from all segments."""
-    return changed_admissions_frame(Tables(spark, base_dir))
+def changed_admissions_extract(spark: SparkSession, base_dir: str, as_of: str = CHANGES_AS_OF) -> DataFrame:
+    """Admissions touched in the two days before ``as_of`` (directly or through a stay segment), with the flag from all segments."""
+    return changed_admissions_frame(Tables(spark, base_dir), as_of)
 
 
 CHANGED_ADMISSIONS_EXTRACT_SQL = f"""
@@ -424,13 +424,13 @@ WHERE NOT EXISTS (SELECT 1 FROM stay_segments r WHERE r.updated_dttm < TIMESTAMP
   AND r.updated_dttm IS NOT DISTINCT FROM l.updated_dttm)
 """
 
-RECON_WINDOW = ("2026-03-01", "2026-04-01")
+RECONCILED_AS_OF = "2026-04-01"
 
 
-def admission_count_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-day admission counts in the source against the loaded stay fact, with a mismatch flag."""
+def admission_count_reconciliation(spark: SparkSession, base_dir: str, as_of: str = RECONCILED_AS_OF) -> DataFrame:
+    """Per day of the month before ``as_of``, admission counts in the source against the loaded stay fact, with a mismatch flag."""
     t = Tables(spark, base_dir)
-    lo, hi = ts_lit(RECON_WINDOW[0] + " 00:00:00"), ts_lit(RECON_WINDOW[1] + " 00:00:00")
+    lo, hi = map(ts_lit, previous_month(as_of))
     in_win = (F.col("admission_dttm") >= lo) & (F.col("admission_dttm") < hi)
     adm = t.admissions.where(in_win)
     src = clinical_admissions(adm, t.org_units).where(~clean_lower("status_cd").isin(DEAD_STATUSES))
