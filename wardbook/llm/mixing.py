@@ -125,11 +125,19 @@ def with_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
 
 
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+MOST_EXAMPLES = 20_000
 
 
-def mix_languages(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """``docs`` with rates for ``LANGUAGE_WEIGHTS``, learned from those whose ``doc_id`` is in ``known``."""
-    return with_rates(docs, docs.join(known.select("doc_id"), "doc_id", "left_semi"), LANGUAGE_WEIGHTS, "lang")
+def mix_languages(docs: DataFrame, known: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
+    """``docs`` with rates for ``LANGUAGE_WEIGHTS``, learned from those whose ``doc_id`` is in ``known``.
+
+    Of more than ``most_examples`` known ids, about that many are drawn by their hash, so that
+    they can be sent to wherever the documents are.
+    """
+    ids = known.select("doc_id").distinct()
+    share = most_examples / max(1, ids.count())
+    drawn = ids.where(F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1_000_000)) < share * 1_000_000)
+    return with_rates(docs, docs.join(F.broadcast(drawn), "doc_id", "left_semi"), LANGUAGE_WEIGHTS, "lang")
 
 
 def language_mix(spark, base_dir: str) -> DataFrame:
