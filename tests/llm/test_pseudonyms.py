@@ -60,6 +60,17 @@ def test_cards_are_found_beside_other_numbers(spark):
             assert row.new.endswith(row.behind) == (len(row.behind) < 6), row
 
 
+def test_numbers_and_dates_of_other_countries(spark):
+    # made up for this test
+    values = ["+44 20 7946 0958", "+49 30 901820", "+33 1 42 68 53 00", "+34 912 345 678", "+442079460958", "123-45-6789",
+              "02/28/1987", "28/02/1987", "31/12/1999", "12/11/1999", *(f"{d}/05/2001" for d in range(10, 32))]
+    new = pseudonymised(F.col("text"), "k")
+    frame = spark.createDataFrame([(f"Ask {v}, not +5 or 1/2.",) for v in values], "text string")
+    for row in frame.select("text", new.alias("new"), pseudonymised(new, "k", back=True).alias("old")).collect():
+        assert row.new != row.text == row.old and len(row.new) == len(row.text)
+        assert row.new.endswith(", not +5 or 1/2.") and row.new[:7] == row.text[:7] or "+" not in row.text[:6]
+
+
 def test_clean_texts_stay(spark):
     frame = spark.createDataFrame([(t, 1) for t in [*CLEAN, None]], "text string, key int")
     result = with_pseudonyms(frame, "k")

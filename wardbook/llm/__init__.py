@@ -1,6 +1,6 @@
 """Operators that prepare text corpora for language-model training.
 
-Functions that run in Python workers travel with their tasks, so executors need
+Functions that run in worker processes travel with their tasks, so executors need
 no installed copy of this package.
 """
 

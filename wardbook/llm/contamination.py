@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.partition import broadcast_counted
+from wardbook.llm.partition import broadcast_counted, free_name
 from wardbook.llm.words import slices, words
 from wardbook.session import checkpoint_dir
 
@@ -206,5 +206,6 @@ def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     checkpoint_dir(docs.sparkSession)
     key = F.xxhash64(F.col(id_col), F.col(text_col).cast("string"))
     found = search(positional_index(docs.select(key.alias("key"), F.col(text_col)), "key", text_col), items)
-    hit = found.where("n_hit > 0").select(F.col("id").alias("_hit")).distinct().checkpoint()
-    return docs.join(broadcast_counted(hit), key == F.col("_hit"), "left_anti")
+    name = free_name(docs, "_hit")
+    hit = found.where("n_hit > 0").select(F.col("id").alias(name)).distinct().checkpoint()
+    return docs.join(broadcast_counted(hit), key == F.col(name), "left_anti")

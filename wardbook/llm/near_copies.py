@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.partition import broadcast_counted
+from wardbook.llm.partition import broadcast_counted, free_name
 from wardbook.llm.words import ngrams, slices, words
 from wardbook.operators.graph import connected_components
 from wardbook.session import checkpoint_dir
@@ -209,12 +209,13 @@ def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = (classes.groupBy("component", F.when(alone, F.col("id")).alias("_own"), F.when(alone, F.col("node")).alias("_empty"))
             .agg(F.min("id").alias("_kept"), F.min("node").alias("_text"), F.count("*").alias("_rows"))
             .select("_kept", "_text", "_rows").checkpoint())
-    rest = docs.where(~nameless).withColumn("_hash", F.xxhash64(F.col(text_col)))
-    found = rest.join(kept.select("_kept", "_text"), rest[id_col].eqNullSafe(F.col("_kept")) & (F.col("_hash") == F.col("_text")),
-                      "left_semi")
+    own, other, text = (free_name(docs, name) for name in ("_hash", "_kept", "_text"))
+    rest = docs.where(~nameless).withColumn(own, F.xxhash64(F.col(text_col)))
+    found = rest.join(kept.select(F.col("_kept").alias(other), F.col("_text").alias(text)),
+                      F.col(id_col).eqNullSafe(F.col(other)) & (F.col(own) == F.col(text)), "left_semi")
     if kept.where("_rows > 1").limit(1).count():
-        found = found.dropDuplicates([id_col, "_hash"])
-    return found.drop("_hash").unionByName(docs.where(nameless))
+        found = found.dropDuplicates([id_col, own])
+    return found.drop(own).unionByName(docs.where(nameless))
 
 
 def near_copies(spark, base_dir: str) -> DataFrame:

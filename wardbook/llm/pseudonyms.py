@@ -21,14 +21,17 @@ DAY_RANGES = (189, 773)  # their product is the number of days in 400 years
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IP = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)"
-DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\w-])"
+DATE = (r"(?:(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\w-])"
+        r"|(?<![\w./-])\d\d/\d\d/\d{4}(?![\w/-]))")
 PHONE = r"(?<![\w+(])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+ABROAD = r"(?<![\w+])\+[2-9]\d{0,2}[ .-]?\d(?:[ .-]?\d){6,11}(?!\w)"
+SOCIAL = r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])"
 _FOURS = r"\d{4}(?:[ -]\d{4}){3}(?!\d)"
 _NEXT = rf"(?!{IP}|{DATE}|{PHONE}|{_FOURS}|\d{{14,19}}(?!\d))"  # a group of digits that starts another value
 CARD = rf"(?<![\w.-])(?:{_FOURS}(?:[ -]{_NEXT}\d{{1,3}})?|\d(?:\d|[ -]{_NEXT}\d){{12,18}})(?!\w)"
 CARD_DIGITS = range(13, 20)
 MOST_WALKS = 100
-ANY = rf"(?<!\w)(?:{EMAIL}|(?=[\d+(])(?:{IP}|{DATE}|{PHONE}|{CARD}))"  # most places in a text fail at once
+ANY = rf"(?<!\w)(?:{EMAIL}|(?=[\d+(])(?:{IP}|{DATE}|{PHONE}|{ABROAD}|{SOCIAL}|{CARD}))"  # most places in a text fail at once
 
 
 def _number(text: Column) -> Column:
@@ -121,22 +124,47 @@ def phone_pseudonym(phone: Column, key: str, back: bool = False) -> Column:
     return _filled(phone, r"\d", _characters(whole))
 
 
+def numbered_pseudonym(value: Column, key: str, back: bool = False) -> Column:
+    """Permutes the digits of a number from another country, behind its code, or of a social security number."""
+    code = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=[ .-])|\d\d)", 0)
+    rest = value.substr(F.char_length(code) + 1, F.char_length(value))
+    digits = _digits(rest)
+    moved = permuted(digits, F.transform(digits, lambda _: F.lit(10)), key, "number", back)
+    return F.concat(code, _filled(rest, r"\d", F.transform(moved, lambda d: d.cast("string"))))
+
+
 def ip_pseudonym(address: Column, key: str, back: bool = False) -> Column:
     octets = F.transform(F.split(address, r"\."), _number)
     return F.array_join(permuted(octets, F.transform(octets, lambda _: F.lit(256)), key, "ip", back), ".")
 
 
 def date_pseudonym(date: Column, key: str, back: bool = False) -> Column:
-    """Another day of the years 1800 to 2199; days that don't exist or lie outside stay as they are."""
-    pattern = F.when(date.contains("-"), "yyyy-MM-dd").otherwise("dd.MM.yyyy")
-    iso = F.when(date.contains("-"), date).otherwise(F.concat_ws("-", date.substr(7, 4), date.substr(4, 2), date.substr(1, 2)))
-    day = F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    high, low = DAY_RANGES
-    moved = permuted(F.array(_number(F.floor(day / low)), _number(day % low)), F.array(F.lit(high), F.lit(low)), key, "date", back)
-    new = _bound(moved, lambda m: F.date_add(
-        F.lit(FIRST_DAY).cast("date"), (F.get(m, F.lit(0)) * low + F.get(m, F.lit(1))).cast("int")))
-    return F.when((day >= 0) & (day < high * low), F.when(pattern == "yyyy-MM-dd", F.date_format(new, "yyyy-MM-dd"))
-                  .otherwise(F.date_format(new, "dd.MM.yyyy"))).otherwise(date)
+    """Another day of the years 1800 to 2199; days that don't exist or lie outside stay as they are.
+
+    With slashes the month comes first, unless the first number is no month.  Such dates only become others
+    of which that is true as well, so that the way back reads them in the same way.
+    """
+    first, second, year = date.substr(1, 2), date.substr(4, 2), date.substr(7, 4)
+    iso, dots = date.contains("-"), date.contains(".")
+    day_first = date.contains("/") & (first > "12")
+    pattern = F.when(iso, "yyyy-MM-dd").when(dots, "dd.MM.yyyy").when(day_first, "dd/MM/yyyy").otherwise("MM/dd/yyyy")
+    text = F.when(iso, date).when(dots | day_first, F.concat_ws("-", year, second, first)).otherwise(F.concat_ws("-", year, first, second))
+    start, (high, low) = F.lit(FIRST_DAY).cast("date"), DAY_RANGES
+    day = F.datediff(text.try_cast("date"), start)
+
+    def step(state: Column, _: Column) -> Column:
+        moved = permuted(F.array(_number(F.floor(state["day"] / low)), _number(state["day"] % low)), F.array(F.lit(high), F.lit(low)),
+                         key, "date", back)
+        return F.when(state["done"], state).otherwise(_bound(moved, lambda m: _bound(
+            (F.get(m, F.lit(0)) * low + F.get(m, F.lit(1))).cast("int"),
+            lambda new: F.struct(new.alias("day"), (~day_first | (F.dayofmonth(F.date_add(start, new)) > 12)).alias("done")))))
+
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_WALKS)), F.struct(day.alias("day"), F.lit(False).alias("done")), step,
+                      lambda state: F.date_add(start, state["day"]))
+    written = F.when(pattern == "yyyy-MM-dd", F.date_format(new, "yyyy-MM-dd"))
+    for other in ("dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"):
+        written = written.when(pattern == other, F.date_format(new, other))
+    return F.when((day >= 0) & (day < high * low), written).otherwise(date)
 
 
 def email_pseudonym(email: Column, key: str, back: bool = False) -> Column:
@@ -152,7 +180,8 @@ def email_pseudonym(email: Column, key: str, back: bool = False) -> Column:
 
 def pseudonym(value: Column, key: str, back: bool = False) -> Column:
     """Pseudonym of one value found by ``ANY``, or with ``back`` the value of a pseudonym."""
-    kinds = [(EMAIL, email_pseudonym), (IP, ip_pseudonym), (DATE, date_pseudonym), (PHONE, phone_pseudonym)]
+    kinds = [(EMAIL, email_pseudonym), (IP, ip_pseudonym), (DATE, date_pseudonym), (PHONE, phone_pseudonym), (ABROAD, numbered_pseudonym),
+             (SOCIAL, numbered_pseudonym)]
     chosen = None
     for pattern, function in kinds:
         match = value.rlike(f"^(?:{pattern})$")

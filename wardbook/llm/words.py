@@ -3,7 +3,7 @@
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z
 lowered.  All bytes of a non-ASCII character are 0x80 or more in UTF-8, so the
 rule holds byte by byte, and a whole Arrow column is split with a few array
-operations instead of a Python loop.
+operations instead of a loop over its rows.
 """
 
 from __future__ import annotations
