@@ -1,5 +1,5 @@
 """Physical plans of every job: no Cartesian products or nested-loop joins, no row-at-a-time
-Python UDFs, and every single-partition exchange sits on top of a pre-aggregation."""
+row-at-a-time UDFs, and every single-partition exchange sits on top of a pre-aggregation."""
 
 import pytest
 

@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs.
 
 All of them are built from ``pyspark.sql.functions`` so they run inside
-whole-stage generated code; none is a Python UDF.
+whole-stage generated code; none is a user-defined function.
 """
 
 from __future__ import annotations

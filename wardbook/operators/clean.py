@@ -1,7 +1,7 @@
 """Row-level conforming and cleansing operators.
 
 All rules become native expressions (``when`` chains, ``rlike``, map
-lookups), so they run inside generated code with no Python per row.
+lookups), so they run inside generated code, not row by row in worker processes.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Option lists come as statements ``$VAL_OPTION["code"] = "label";``.  A
 codebook turns them into ``(obj_id, code, label)`` rows; per-question maps are
 built from it by aggregation (one small map per question, joined to the
-answers on ``obj_id``), so no Python runs per row.
+answers on ``obj_id``), so no row leaves generated code.
 """
 
 from __future__ import annotations

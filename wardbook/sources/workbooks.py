@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-# The parser runs in Python workers; shipping this module's code with the task
+# The parser runs in worker processes; shipping this module's code with the task
 # lets workers run it without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
