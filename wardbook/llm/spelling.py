@@ -211,7 +211,8 @@ def spelling_forms(docs: DataFrame, text_col: str = "text", ratio: int = 10) ->
     """
     checkpoint_dir(docs.sparkSession)
     words = word_counts(docs, text_col).checkpoint()
-    sizes = (words.select("word").mapInArrow(_subtree_sizes, "levels int, path bigint, n bigint").groupBy("levels", "path").agg(F.sum("n").alias("n"))
+    sizes = (words.select("word").mapInArrow(_subtree_sizes, "levels int, path bigint, n bigint")
+             .groupBy("levels", "path").agg(F.sum("n").alias("n"))
              .groupBy("levels").agg(F.max("n").alias("most")).orderBy("levels").collect())
     levels = next((r.levels for r in sizes if r.most <= SUBTREE_WORDS), LEVELS - 1)
     near = (words.mapInArrow(_sent(levels), "path bigint, own boolean, word string, n bigint").groupBy("path")
@@ -219,7 +220,8 @@ def spelling_forms(docs: DataFrame, text_col: str = "text", ratio: int = 10) ->
     links = near.where("form is not null").select("word", F.col("form").alias("root"))
     while True:  # each round doubles how far a link reaches; a form is at least ``ratio`` times as frequent as its word
         after = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = links.join(after, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        moved = links.join(after, "root", "left").select(
+            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
         links = moved.select("word", "root")
         if not moved.where("moved").limit(1).count():
             break
