@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardbook.plans import nightly
 from wardbook.plans.balances import fee_balances
+from wardbook.plans.common import unit_keys
 from wardbook.plans.fact_loads import fee_fact
 from wardbook.sources.sinks import latest_version
 
@@ -32,7 +33,8 @@ def test_rerun_changes_nothing_and_resume_skips_done_jobs(spark, sf001):
 
 def test_dates_and_changes_follow_the_run(spark, sf001, tmp_path):
     first, second = str(tmp_path / "a"), str(tmp_path / "b")
-    jobs = {"clinician_remuneration", "staff_headcount", "prescription_lines", "fee_fact", "fee_balances", "patient_dimension"}
+    jobs = {"clinician_remuneration", "staff_headcount", "prescription_lines", "fee_fact", "fee_balances", "patient_dimension",
+            "inpatient_daily_charges", "admission_count_reconciliation"}
     for version, run_ts in ((1, "2026-03-10 00:00:00"), (2, "2026-04-10 00:00:00")):
         log = nightly.run_nightly(spark, sf001, first, version, run_ts, only=jobs, second_warehouse=second)
         assert {r.job for r in log.collect()} == jobs
@@ -40,8 +42,23 @@ def test_dates_and_changes_follow_the_run(spark, sf001, tmp_path):
     assert {str(r.period) for r in periods} == {"2026-02-01", "2026-03-01"}
     days = latest_version(spark, f"{first}/staff_headcount").select("report_date").distinct().collect()
     assert {str(r.report_date) for r in days} == {"2026-03-10", "2026-04-10"}
+    charged = latest_version(spark, f"{first}/inpatient_daily_charges").select("day").distinct().collect()
+    assert "2026-03-09" in {str(r.day) for r in charged}
+    checks = latest_version(spark, f"{first}/admission_count_reconciliation")
+    wrong = checks.where("mismatch = 1").groupBy("run_ts").count().orderBy("run_ts").collect()
+    alerts = [spark.read.parquet(f"{first}/_alerts/admission_count_reconciliation/version={v}") for v in (1, 2)]
+    assert checks.select("run_ts").distinct().count() == 2
+    assert wrong and [a.count() for a in alerts if not a.isEmpty()] == [r[1] for r in wrong]
     lines = [latest_version(spark, f"{w}/prescription_lines") for w in (first, second)]
     assert lines[0].count() > 0 and lines[0].exceptAll(lines[1]).count() == lines[1].exceptAll(lines[0]).count() == 0
     fees, totals = fee_fact(spark, f"{first}/fee_fact").read(), fee_balances(spark, f"{first}/fee_balances").read()
     done = fees.where("lower(trim(status_cd)) in ('final', 'verified')").groupBy("employee_id", "payer_class").count()
     assert totals.where("fee_count > 0").select("employee_id", "payer_class", "fee_count").exceptAll(done).count() == 0
+
+
+def test_units_keep_their_keys_when_one_is_added(spark):
+    units = lambda ids: spark.createDataFrame([(i,) for i in ids], "org_id long")
+    keys = lambda df: {r.org_id: r.unit_sk for r in df.collect()}
+    first = unit_keys(units([5, 9, 7, 7]))
+    assert keys(first) == {5: 1, 7: 2, 9: 3}
+    assert keys(unit_keys(units([9, 6, 5, 1]), first)) == {5: 1, 7: 2, 9: 3, 1: 4, 6: 5}

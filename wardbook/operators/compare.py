@@ -43,8 +43,8 @@ def copy_differences(first: DataFrame, second: DataFrame, keys: Sequence[str], r
     sums = (range_checksums(first, keys, ranges).alias("a").join(range_checksums(second, keys, ranges).alias("b"), "range_no", "full")
             .select("range_no", *(F.coalesce(f"{side}.row_total", F.lit(0)).alias(f"{side}_total") for side in "ab"),
                     F.col("a.checksum").eqNullSafe(F.col("b.checksum")).alias("equal")).checkpoint())
-    totals = sums.agg(F.coalesce(F.sum("a_total"), F.lit(0)).alias("first"), F.coalesce(F.sum("b_total"), F.lit(0)).alias("second")).unpivot(
-        [], ["first", "second"], "copy", "row_total")
+    totals = sums.agg(*(F.coalesce(F.sum(f"{side}_total"), F.lit(0)).alias(name) for side, name in (("a", "first"), ("b", "second")))
+                      ).unpivot([], ["first", "second"], "copy", "row_total")
     suspect = F.broadcast(sums.where("not equal or a_total != b_total").select("range_no"))  # at most ``ranges`` rows
     values = [c for c in first.columns if c not in keys]
     a, b = (copy.withColumn("range_no", key_range(keys, ranges)).join(suspect, "range_no", "left_semi").withColumn("there", F.lit(True))

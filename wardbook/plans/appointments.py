@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower, date_lit, hour_slot, shift_days, ts_lit, valid_nik
-from wardbook.operators.load import assign_surrogate_keys
-from wardbook.plans.common import clinical_admissions, latest_patient_rows
+from wardbook.operators.relational import broadcast_small
+from wardbook.plans.common import clinical_admissions, latest_patient_rows, unit_keys
 from wardbook.plans.patients import patient_versions
 from wardbook.sources.tables import Tables
 
@@ -144,7 +144,7 @@ QUEUE_LOOKBACK_DAYS = 2
 
 
 def clinic_queue_facts(spark: SparkSession, base_dir: str, as_of: str = QUEUE_AS_OF,
-                       lookback_days: int = QUEUE_LOOKBACK_DAYS) -> DataFrame:
+                       lookback_days: int = QUEUE_LOOKBACK_DAYS, given_keys: DataFrame | None = None) -> DataFrame:
     """Clinic queue milestones per booking with patient and unit surrogate keys.
 
     Bookings changed in the last ``lookback_days`` before ``as_of`` are
@@ -152,8 +152,8 @@ def clinic_queue_facts(spark: SparkSession, base_dir: str, as_of: str = QUEUE_AS
     registration (booking created), scheduled slot, check-in (last change of a
     checked-in booking) and close (last change of a cancelled, no-show or
     rescheduled booking).  The patient key is the current version of the
-    patient whose latest feed row carries the booking's medical number; the
-    unit key numbers organisation units in id order.
+    patient whose latest feed row carries the booking's medical number; units
+    keep the keys in ``given_keys``, and others are numbered in id order.
     """
     t = Tables(spark, base_dir)
     lo, hi = ts_lit(shift_days(as_of, -lookback_days)), ts_lit(as_of)
@@ -163,7 +163,6 @@ def clinic_queue_facts(spark: SparkSession, base_dir: str, as_of: str = QUEUE_AS
     by_number = latest.groupBy("medical_no").agg(F.min("patient_id").alias("patient_id"))
     current = patient_versions(t.patient_feed).where(F.col("is_current") == 1).select(
         "patient_id", F.col("sk").alias("patient_sk"))
-    units = assign_surrogate_keys(t.org_units.select("org_id"), ["org_id"], sk="unit_sk", partitions=1)
     return (appts.select("appointment_id", "slot_id", "queue_no", "org_id", F.trim("medical_no").alias("medical_no"),
                          F.col("created_dttm").alias("registration_dttm"),
                          F.col("appointment_dttm").alias("scheduled_dttm"),
@@ -171,4 +170,4 @@ def clinic_queue_facts(spark: SparkSession, base_dir: str, as_of: str = QUEUE_AS
                          F.when(status.isin("cancelled", "no_show", "rescheduled"), F.col("updated_dttm"))
                          .alias("closed_dttm"), status.alias("status"))
             .join(by_number, "medical_no", "left").join(current, "patient_id", "left")
-            .join(F.broadcast(units), "org_id", "left").drop("medical_no"))
+            .join(broadcast_small(unit_keys(t.org_units, given_keys)), "org_id", "left").drop("medical_no"))

@@ -28,7 +28,8 @@ def signed_totals(changes: DataFrame) -> DataFrame:
     """What changed fact rows add to each total: their new values count up, those from before count down."""
     signed = [changes.select(F.lit(sign).alias("sign"), f"{side}.*") for side, sign in (("after", 1), ("before", -1))]
     counting = signed[0].unionByName(signed[1]).where(clean_lower("status_cd").isin(DONE_ORDER_STATUSES))
-    sums = counting.groupBy(*BALANCE_KEY).agg(F.sum("sign").alias("more"), F.coalesce(F.sum(F.col("sign") * F.col("fee")), F.lit(0)).alias("worth"))
+    sums = counting.groupBy(*BALANCE_KEY).agg(
+        F.sum("sign").alias("more"), F.coalesce(F.sum(F.col("sign") * F.col("fee")), F.lit(0)).alias("worth"))
     return sums.where("more != 0 or worth != 0")
 
 
@@ -48,7 +49,8 @@ def update_balances(balances: StoredTable, fact: StoredTable) -> dict[str, int]:
         run_date = dt.datetime.strptime(str(version), "%Y%m%d").date().isoformat()
         totals = sums.join(held, BALANCE_KEY, "left").select(
             *BALANCE_KEY, (F.coalesce("held_count", F.lit(0)) + F.col("more")).alias("fee_count"),
-            (F.coalesce("held_total", F.lit(0)) + F.col("worth")).cast("decimal(26,2)").alias("fee_total"), date_lit(run_date).alias("changed_on"))
+            (F.coalesce("held_total", F.lit(0)) + F.col("worth")).cast("decimal(26,2)").alias("fee_total"),
+            date_lit(run_date).alias("changed_on"))
         counts.update(balances.merge(totals, BALANCE_KEY, version, moving=False))
     return dict(counts)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import clean_lower
 from wardbook.operators.keys import latest_per_key
+from wardbook.operators.load import assign_surrogate_keys
 from wardbook.operators.relational import broadcast_small
 
 # Roots of the non-clinical organisation subtrees (training, test and research units).
@@ -84,6 +85,16 @@ def counting_wards(orgs: DataFrame) -> DataFrame:
         F.col("org_id").alias("in_org_id"))
 
 
+def unit_keys(orgs: DataFrame, given: DataFrame | None = None) -> DataFrame:
+    """``(org_id, unit_sk)`` for every unit: the key it was ``given`` before, or the next numbers in id order."""
+    new, last = orgs.select("org_id").distinct(), 0
+    if given is not None:
+        new = new.join(given, "org_id", "left_anti")
+        last = given.agg(F.max("unit_sk")).first()[0] or 0
+    keyed = assign_surrogate_keys(new, ["org_id"], sk="unit_sk", start=last + 1, partitions=1)  # units are few
+    return keyed if given is None else given.select("org_id", "unit_sk").unionByName(keyed.select("org_id", "unit_sk"))
+
+
 def _pruned(rows: DataFrame, always: list[str], columns: tuple[str, ...]) -> DataFrame:
     """``rows`` with only the columns a job needs, in table order; all of them when none are named.
 

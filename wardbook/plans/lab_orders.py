@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import ts_lit
 from wardbook.operators.forms import WHOLE_NUMBER, map_terminology
-from wardbook.operators.load import assign_surrogate_keys, upsert_by_state
+from wardbook.operators.load import upsert_by_state
 from wardbook.operators.relational import broadcast_small
-from wardbook.plans.common import current_answers
+from wardbook.plans.common import current_answers, unit_keys
 from wardbook.plans.patients import patient_versions
 from wardbook.session import checkpoint_dir
 from wardbook.sources.tables import Tables
@@ -53,8 +53,11 @@ def request_lines(answers: DataFrame, known_orders: DataFrame) -> DataFrame:
                         F.when(F.col("_known"), "ordered").otherwise("new").alias("request_state"))
 
 
-def lab_order_forms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lab request lines with test, patient key and unit keys; drafts matched to orders made later."""
+def lab_order_forms(spark: SparkSession, base_dir: str, given_keys: DataFrame | None = None) -> DataFrame:
+    """Lab request lines with test, patient key and unit keys; drafts matched to orders made later.
+
+    Units keep the keys in ``given_keys``.
+    """
     t = Tables(spark, base_dir)
     cut = ts_lit(LAST_LOAD)
     # request lines come from lab-panel answer rows only, so the panel filter reaches the scan
@@ -75,8 +78,7 @@ def lab_order_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = map_terminology(lines, codes, ["obj_id"], "test_code")
     patient = patient_versions(t.patient_feed).where(F.col("is_current") == 1).select(
         "patient_id", F.col("sk").alias("patient_sk"))
-    units = broadcast_small(assign_surrogate_keys(t.org_units.select("org_id", "parent_id"), ["org_id"],
-                                                  sk="unit_sk", partitions=1))
+    units = broadcast_small(t.org_units.select("org_id", "parent_id").join(unit_keys(t.org_units, given_keys), "org_id"))
     order_unit = orders.groupBy("order_id").agg(F.min("org_id").alias("dest_org"))
     adm_unit = t.admissions.select("admission_id", F.col("org_id").alias("ordering_org"))
     out = lines.join(patient, "patient_id", "left").join(order_unit, "order_id", "left").join(

@@ -15,15 +15,19 @@ Load methods:
   table (rows of other periods are kept); keyless facts are loaded this way so
   a rerun never duplicates.
 * ``insert``  - insert-only: keys already loaded keep their first values.
-* ``append``  - log tables: the rows are appended with the run time.
+* ``append``  - log tables: the rows are appended with the run time.  Rows of a check
+  that call for action (``ALERTS``) also go to ``<warehouse>/_alerts``.
 * ``full``    - the whole table is replaced by the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.scalar import date_lit
 from wardbook.operators.load import insert_new, upsert
 from wardbook.sources.sinks import latest_version, write_version
 
@@ -78,12 +82,17 @@ LOAD_SPECS: dict[str, tuple[str, list[str], bool]] = {
     "stay_fact": ("upsert", ["patient_id", "admission_id", "source_flag"], False),
     "readmissions_by_person": ("upsert", ["admission_id"], False),
     "radiology_turnaround": ("upsert", ["order_id"], False),
-    "inpatient_daily_charges": ("full", [], False),
+    "inpatient_daily_charges": ("replace", ["day"], False),
     "table_row_counts": ("append", [], False),
+    "admission_count_reconciliation": ("append", [], False),
     "load_summary": ("append", [], False),
 }
 
 
+#: Checks whose rows call for action when this holds.
+ALERTS = {"admission_count_reconciliation": "mismatch = 1"}
+
+
 def next_state(previous: DataFrame | None, result: DataFrame, method: str, keys: list[str], sent: bool,
                run_ts) -> DataFrame:
     """The table's next version after loading ``result`` over ``previous`` (None before the first load)."""
@@ -110,10 +119,26 @@ def next_state(previous: DataFrame | None, result: DataFrame, method: str, keys:
     return result
 
 
-def load(spark: SparkSession, name: str, result: DataFrame, table_dir: str, version: int, run_ts) -> int:
-    """Load a job's result into its table as ``version``; returns the number of rows of the new version."""
+def load(spark: SparkSession, name: str, result: DataFrame, table_dir: str, version: int, run_ts,
+         period: Mapping[str, str] | None = None) -> int:
+    """Load a job's result into its table as ``version``; returns the number of rows of the new version.
+
+    ``period`` holds the dates that the job was run for, for tables that are replaced by them.
+    """
     method, keys, sent = LOAD_SPECS.get(name, ("full", [], False))
+    for column, date in (period or {}).items():
+        if method == "replace" and column in keys and column not in result.columns:
+            result = result.withColumn(column, date_lit(date))
     previous = latest_version(spark, table_dir, before=version)
     state = next_state(previous, result, method, keys, sent, run_ts)
     write_version(state, table_dir, version)
     return latest_version(spark, table_dir, before=version + 1).count()
+
+
+def raise_alerts(spark: SparkSession, name: str, warehouse_dir: str, version: int, run_ts) -> None:
+    """Write the rows of a check's run that call for action, as ``(job, run_ts, details)``, to the alert table."""
+    if name not in ALERTS:
+        return
+    rows = latest_version(spark, f"{warehouse_dir}/{name}", before=version + 1).where((F.col(RUN_TS) == run_ts) & F.expr(ALERTS[name]))
+    details = F.to_json(F.struct(*[c for c in rows.columns if c != RUN_TS]))
+    write_version(rows.select(F.lit(name).alias("job"), RUN_TS, details.alias("details")), f"{warehouse_dir}/_alerts/{name}", version)

@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import shift_days, ts_lit
 from wardbook.plans.catalog import LAYERS
-from wardbook.plans.common import staged_intermediates
+from wardbook.plans.common import staged_intermediates, unit_keys
 from wardbook.plans.incremental import INCREMENTAL
-from wardbook.plans.loads import load
+from wardbook.plans.loads import load, raise_alerts
 from wardbook.session import scratch_path
 from wardbook.sources.sinks import latest_version, path_exists, write_version
+from wardbook.sources.tables import Tables
 
 #: Tables that both warehouses hold.
 SHARED = {"prescription_lines"}
@@ -54,6 +55,13 @@ def dates_for(job: Callable, run_ts: str) -> dict[str, str]:
     return {k: v for k, v in dates.items() if k in inspect.signature(job).parameters}
 
 
+def stored_unit_keys(spark: SparkSession, source_dir: str, warehouse_dir: str, version: int) -> DataFrame:
+    """The keys of all units, stored in the warehouse so that each unit keeps its own; new units are added."""
+    folder = os.path.join(warehouse_dir, "_unit_keys")
+    write_version(unit_keys(Tables(spark, source_dir).org_units, latest_version(spark, folder, before=version)), folder, version)
+    return latest_version(spark, folder, before=version + 1)
+
+
 def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, version: int, run_ts: str,
                 only: set[str] | None = None, second_warehouse: str | None = None) -> DataFrame:
     """Run (or resume) one nightly load; returns the run log of this version."""
@@ -63,7 +71,12 @@ def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, versio
     staging = os.path.join(warehouse_dir, "_staging", f"v{version}-{os.getpid()}-{int(time.time())}")
 
     def full(name: str, job: Callable) -> int:
-        rows = load(spark, name, job(spark, source_dir, **dates_for(job, run_ts)), os.path.join(warehouse_dir, name), version, stamp)
+        dates = dates_for(job, run_ts)
+        keys = {}
+        if "given_keys" in inspect.signature(job).parameters:
+            keys["given_keys"] = stored_unit_keys(spark, source_dir, warehouse_dir, version)
+        rows = load(spark, name, job(spark, source_dir, **dates, **keys), os.path.join(warehouse_dir, name), version, stamp, dates)
+        raise_alerts(spark, name, warehouse_dir, version, stamp)
         if second_warehouse and name in SHARED:
             write_version(latest_version(spark, os.path.join(warehouse_dir, name), before=version + 1),
                           os.path.join(second_warehouse, name), version)
