@@ -54,3 +54,30 @@ def test_near_matches_allow_words_out_of_place(spark):
         (3, "zero one two three four five six seven eight nine ten")], "doc_id int, text string")
     got = {r.id: (r.exact, r.near) for r in search(positional_index(docs), bench, slop=1).collect()}
     assert got == {1: ([], ["a"]), 2: ([], []), 3: (["a"], [])}
+
+
+def test_near_matches_equal_brute_force(spark):
+    rng = random.Random(9)
+    words = lambda n: [rng.choice("abcdefgh") + rng.choice("xy") for _ in range(n)]  # made up for this test
+    items = [words(rng.choice([2, 4, 6])) for _ in range(12)]
+    docs = [words(rng.randrange(12)) for _ in range(40)]
+    for item in items * 6:  # passages with words swapped, put in or left out, also at the edges of a text
+        text = list(item)
+        at = rng.randrange(len(text) - 1)
+        rng.choice([lambda: text.insert(at, "new"), lambda: text.pop(at), lambda: text.__setitem__(slice(at, at + 2), text[at:at + 2][::-1])])()
+        docs.append(words(rng.randrange(3)) + text + words(rng.randrange(3)))
+    size, slop = 4, 1
+    windows = {(k, tuple(item[i:i + size])) for k, item in enumerate(items) for i in range(max(1, len(item) - size + 1))}
+
+    def holds(text, window, slop):
+        return any(all(w in text[max(0, s + k - slop):max(0, s + k + slop + 1)] for k, w in enumerate(window))
+                   for s in range(-slop, len(text) + slop))
+
+    got = search(positional_index(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")),
+                 spark.createDataFrame([(str(k), " ".join(t)) for k, t in enumerate(items)], "item_id string, text string"),
+                 size=size, slop=slop).collect()
+    for row in got:
+        exact = {str(k) for k, w in windows if holds(docs[row.id], w, 0)}
+        assert set(row.exact) == exact
+        assert set(row.near) == {str(k) for k, w in windows if holds(docs[row.id], w, slop)} - exact
+    assert sum(len(r.near) for r in got) > 40

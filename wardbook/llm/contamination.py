@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.partition import broadcast_counted, free_name
 from wardbook.llm.words import slices, words
-from wardbook.session import checkpoint_dir
+from wardbook.session import checkpoint_dir, scratch_path
 
 BLOCK_BYTES = 4 << 20
 MATCHES = pa.list_(pa.struct([("text", pa.int32()), ("item", pa.string())]))
@@ -84,19 +84,19 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def matches(terms: np.ndarray, starts: np.ndarray, places: np.ndarray, first: np.ndarray, wanted: Phrases,
-            slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows found: their number, their first word's place, and whether every word stands exactly in its place.
+            slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows found: their number, text and first word's place, and whether every word stands exactly in its place.
 
-    With ``slop``, a word may stand that many words off its place beside the window's rarest word.
+    With ``slop``, each word may stand up to that many words off its place, within the same text.
     """
-    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+    nothing = *np.zeros((3, 0), np.int64), np.zeros(0, bool)
     if not len(terms) or not len(wanted.terms):
         return nothing
     row = np.minimum(np.searchsorted(terms, wanted.terms), len(terms) - 1)
     there = terms[row] == wanted.terms
     ends = np.r_[starts[1:], len(places)]
     found = np.where(there, ends[row] - starts[row], 0)
-    span = len(places) + 2 * (slop + wanted.windows.shape[1]) + 2  # postings of two terms never come that near
+    span = len(places) + 1
     chosen = np.flatnonzero(there)
     sizes = found[chosen]
     at = np.repeat(starts[row[chosen]] - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
@@ -109,22 +109,22 @@ def matches(terms: np.ndarray, starts: np.ndarray, places: np.ndarray, first: np
     anchor = wanted.windows[whole, order[whole, 0]]
     window = np.repeat(whole, found[anchor])
     at = np.repeat(begin[anchor] - np.r_[0, np.cumsum(found[anchor])[:-1]], found[anchor]) + np.arange(len(window))
-    start = postings[at] % span - order[window, 0]
-    text = np.searchsorted(first, start, side="right")
-    inside = (start >= 0) & (start + wanted.lengths[window] <= first[np.minimum(text, len(first) - 1)])
-    window, start = window[inside], start[inside]
-    exact = np.ones(len(window), bool)
+    rarest = postings[at] % span
+    text = np.searchsorted(first, rarest, side="right")
+    off = np.repeat(np.arange(-slop, slop + 1), len(window))  # the rarest word may itself be off its place
+    window, rarest, text = (np.tile(x, 2 * slop + 1) for x in (window, rarest, text))
+    start, low, high, exact = rarest - order[window, 0] - off, first[text - 1], first[np.minimum(text, len(first) - 1)], off == 0
     for k in range(1, wanted.windows.shape[1]):
         offset = order[window, k]
-        term = wanted.windows[window, offset]
-        place = term * span + start + offset
-        at = np.minimum(np.searchsorted(postings, place - slop), len(postings) - 1)
-        keep = (np.abs(postings[at] - place) <= slop) | (term < 0)
+        term, place = wanted.windows[window, offset], start + offset
+        least, most = np.maximum(place - slop, low), np.minimum(place + slop, high - 1)
+        nearest = postings[np.minimum(np.searchsorted(postings, term * span + least), len(postings) - 1)] - term * span
+        keep = ((nearest >= least) & (nearest <= most)) | (term < 0)
         if slop:
-            precise = np.minimum(np.searchsorted(postings, place), len(postings) - 1)
-            exact &= (postings[precise] == place) | (term < 0)
-        window, start, exact = window[keep], start[keep], exact[keep]
-    return window, start, exact
+            precise = postings[np.minimum(np.searchsorted(postings, term * span + place), len(postings) - 1)] == term * span + place
+            exact &= (precise & (place >= low) & (place < high)) | (term < 0)
+        window, text, start, low, high, exact = (x[keep] for x in (window, text, start, low, high, exact))
+    return window, text - 1, start, exact
 
 
 def _searched(block, slop: int, last: bool):
@@ -136,14 +136,13 @@ def _searched(block, slop: int, last: bool):
                 terms, starts, places = (np.frombuffer(part.column(k)[0].as_py(), t)
                                          for k, t in ((2, np.uint64), (3, np.int64), (4, np.int32)))
                 first = part.column(1).flatten().to_numpy()
-                window, start, exact = matches(terms, starts, places, first, wanted, slop)
+                window, text, start, exact = matches(terms, starts, places, first, wanted, slop)
                 cover = np.zeros(len(places) + 1, np.int32)
                 np.add.at(cover, start[exact], 1)
                 np.add.at(cover, (start + wanted.lengths[window])[exact], -1)
                 hit = np.cumsum(cover)[:-1] > 0
                 if before := part.column(5)[0].as_py():
                     hit |= np.unpackbits(np.frombuffer(before, np.uint8), count=len(hit)).astype(bool)
-                text = np.searchsorted(first, start, side="right") - 1
                 lists = []
                 for column, chosen in ((6, exact), (7, ~exact)):
                     pairs = {(m["text"], m["item"]) for m in part.column(column)[0].as_py()}
@@ -170,8 +169,8 @@ def search(index: DataFrame, items: DataFrame, item_col: str = "item_id", text_c
 
     ``n_hit`` counts the words inside any exact occurrence of a window of
     ``size`` item words; ``exact`` names the items that such windows come from, and
-    ``near`` those found only with words up to ``slop`` places off.  Items
-    without an id or words find nothing; rows of one item id count together.
+    ``near`` those found only with words up to ``slop`` places off.  A null
+    document has no words and is not hit.  Items without an id or words find nothing; rows of one item id count together.
     The benchmark is read in blocks of about ``BLOCK_BYTES`` of text, each sent
     to the tasks in turn.
     """
@@ -180,7 +179,7 @@ def search(index: DataFrame, items: DataFrame, item_col: str = "item_id", text_c
     blocks = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES))
     id_type = index.schema["ids"].dataType.elementType.simpleString()
     for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect()
+        block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).distinct().collect()
         wanted = index.sparkSession.sparkContext.broadcast(
             tuple(phrases([r.item for r in block], [r.text for r in block], size)))
         last = number == blocks - 1
@@ -194,7 +193,10 @@ def search(index: DataFrame, items: DataFrame, item_col: str = "item_id", text_c
 def contaminated_documents(spark, base_dir: str) -> DataFrame:
     """How far the windows of ten benchmark words cover each document, and which items they come from."""
     docs, items = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "benchmark"))
-    found = search(positional_index(docs), items, slop=2)
+    postings = scratch_path(spark, "postings")
+    # an index row is megabytes long, so the writer looks at its buffer after each
+    positional_index(docs).write.option("parquet.block.size.row.check.min", 1).parquet(postings)
+    found = search(spark.read.parquet(postings), items, slop=2)
     return found.select(
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("exact").cast("bigint").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("exact"), ","), 256).alias("items_sha256"),
