@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -5,8 +6,8 @@ import tempfile
 import pytest
 
 from tests.oracle import assert_same
-from wardbook.sources.tables import read_table
-from wardbook.streaming import daily_counts, order_upsert
+from wardbook.sources.tables import read_table, schema_of
+from wardbook.streaming import daily_counts, order_upsert, patient_versions
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -38,3 +39,33 @@ def test_order_stream_split_replayed_and_restarted(spark, sf001):
     got = order_upsert.latest_version(spark, table).select(*order_upsert.OUTPUT_COLUMNS)
     assert_same(got, sf001, order_upsert.STREAM_ORDER_UPSERT_SQL)
     shutil.rmtree(work)
+
+
+def write_files(spark, folder, table, files):
+    """One file for each list of rows (made up for the test) in ``files``; columns that a row leaves out are null."""
+    for rows in files:
+        schema = schema_of(table)
+        full = [tuple(row.get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def day(n, month=3):
+    return dt.datetime(2026, month, n)
+
+
+def test_patient_versions_are_merged_once_a_run_and_after_a_stop(spark, tmp_path, monkeypatch):
+    source, checkpoint = str(tmp_path / "in"), str(tmp_path / "checkpoint")
+    table = patient_versions.version_table(spark, str(tmp_path / "table"))
+    change = lambda i, n, name: {"patient_id": i, "updated_dttm": day(n), "patient_nm": name}
+    found = lambda: sorted((r.patient_id, r.valid_from.day, r.patient_nm, r.valid_to and r.valid_to.day) for r in table.read().collect())
+    write_files(spark, source, "patient_feed", [[change(1, 5, "b"), change(2, 1, "x")], [change(1, 3, "a")], [change(1, 5, "b")]])
+    patient_versions.run_patient_version_stream(spark, source, table, checkpoint)
+    assert len(table.versions()) == 1
+    assert found() == [(1, 3, "a", 5), (1, 5, "b", None), (2, 1, "x", None)]
+    write_files(spark, source, "patient_feed", [[change(1, 4, "b")], [change(1, 7, "c")]])
+    with monkeypatch.context() as stopped:  # a run that ends before its merge
+        stopped.setattr(patient_versions, "merge_batches", lambda *a: None)
+        patient_versions.run_patient_version_stream(spark, source, table, checkpoint)
+    patient_versions.run_patient_version_stream(spark, source, table, checkpoint)
+    assert len(table.versions()) == 2
+    assert found() == [(1, 3, "a", 4), (1, 4, "b", 7), (1, 7, "c", None), (2, 1, "x", None)]
