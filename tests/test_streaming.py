@@ -53,6 +53,19 @@ def day(n, month=3):
     return dt.datetime(2026, month, n)
 
 
+def test_daily_counts_write_each_day_once_a_run(spark, tmp_path):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    fill = lambda i, n, late=0: {"order_id": i, "panel_id": 940, "obs_dttm": day(n), "updated_dttm": day(n + late)}
+    write_files(spark, source, "observations", [[fill(1, 2), fill(2, 3)], [fill(1, 2), fill(3, 2)], [fill(4, 3), fill(5, 3, 11)]])
+    mart = daily_counts.run_daily_count_stream(spark, source, state)
+    counts = lambda: {r.count_date.day: r.fill_count for r in daily_counts.latest_version(spark, mart).collect()}
+    folders = lambda: [f for f, _, _ in os.walk(state) if "=2026-" in f]
+    assert counts() == {2: 2, 3: 2} and len(folders()) == 2
+    write_files(spark, source, "observations", [[fill(6, 3), fill(4, 3)], [fill(7, 4)]])
+    daily_counts.run_daily_count_stream(spark, source, state)
+    assert counts() == {2: 2, 3: 3, 4: 1} and len(folders()) == 4
+
+
 def test_patient_versions_are_merged_once_a_run_and_after_a_stop(spark, tmp_path, monkeypatch):
     source, checkpoint = str(tmp_path / "in"), str(tmp_path / "checkpoint")
     table = patient_versions.version_table(spark, str(tmp_path / "table"))

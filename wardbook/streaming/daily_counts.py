@@ -5,11 +5,10 @@ lateness bound (10 days) after its event time ``obs_dttm``.  The count of a
 day is the number of distinct lab form fills (``order_id`` of panel 940).
 
 Distinct counting needs to know which fills a day already has.  Each
-micro-batch writes its distinct (day, fill) pairs as partition ``batch_id``
-of a pairs table, sub-partitioned by day (a replayed batch finds its
-partition already written), then recounts only the days that batch touched,
-reading only those days' partitions of the pairs table, and merges
-those counts into the mart with the sent flag reset for changed days.  So the
+micro-batch keeps its distinct (day, fill) pairs (``streaming.batches``).  At
+the end of a run they are merged into a stored table of pairs with a partition
+a day; only the days that the run touched are read, written and counted again, and
+those counts are merged into the mart with the sent flag reset for changed days.  So the
 final counts equal the batch result whatever the arrival order or batch split,
 and a restart resumes from the checkpoint.
 """
@@ -18,17 +17,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.load import upsert
 from wardbook.session import scratch_path
+from wardbook.sources.sinks import latest_version, path_exists, versions, write_version
+from wardbook.sources.stored import StoredTable
 from wardbook.sources.tables import table_path
-from wardbook.sources.sinks import latest_version, path_exists, write_version
+from wardbook.streaming.batches import add_batches, new_batches
 from wardbook.streaming.order_upsert import stream_reader
 
 LATENESS_DAYS = 10
 LAB_PANEL = 940
+PAIR = ["count_date", "order_id"]
 
 
 def fill_pairs(observations: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -38,36 +40,34 @@ def fill_pairs(observations: DataFrame, lateness_days: int = LATENESS_DAYS) -> D
             .select(F.to_date("obs_dttm").alias("count_date"), "order_id").distinct())
 
 
-def merge_counts(spark: SparkSession, batch: DataFrame, batch_id: int, pairs_dir: str, mart_dir: str,
-                 run_ts) -> None:
-    # one file per day and batch: the pairs are clustered by day before the write
-    pairs = fill_pairs(batch).repartition("count_date")
-    write_version(pairs, pairs_dir, batch_id, column="batch_id", sub_partitions=["count_date"])
-    all_pairs = spark.read.schema("count_date date, order_id bigint, batch_id bigint").parquet(pairs_dir)
-    # the days this batch touched: at most one per day of the batch's event times, so a bounded list
-    days = [r.count_date for r in all_pairs.where(F.col("batch_id") == batch_id)
-            .select("count_date").distinct().collect()]
-    if not days:
+def merge_counts(spark: SparkSession, batches_dir: str, pairs_dir: str, mart_dir: str, run_ts: Column) -> None:
+    """Count the days again that the batches after the mart's latest version touched."""
+    new = new_batches(spark, batches_dir, max(versions(spark, mart_dir), default=None))
+    if new is None:
         return
-    counts = (all_pairs.where(F.col("count_date").isin(days)).select("count_date", "order_id").distinct()
-              .groupBy("count_date").agg(F.count(F.lit(1)).alias("fill_count")))
-    previous = latest_version(spark, mart_dir, before=batch_id)
+    fills, number = new[0].distinct().persist(), new[1]
+    try:
+        pairs = StoredTable(spark, pairs_dir, fills.schema, F.col("count_date"))
+        days = pairs.touched(fills, PAIR, number, moving=False)
+        if not days:
+            return
+        pairs.merge(fills, PAIR, number, moving=False)
+    finally:
+        fills.unpersist()
+    counts = pairs.read(parts=days).groupBy("count_date").agg(F.count(F.lit(1)).alias("fill_count"))
+    previous = latest_version(spark, mart_dir)
     if previous is None:
         previous = spark.createDataFrame([], "count_date date, fill_count long, is_sent int, update_ts timestamp_ntz")
     merged = upsert(previous, counts, ["count_date"], reset={"is_sent": 0, "update_ts": run_ts})
-    write_version(merged, mart_dir, batch_id)
+    write_version(merged, mart_dir, number)
 
 
 def run_daily_count_stream(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int = 1) -> str:
     """Process all available observations into the count mart under ``state_dir``; returns the mart path."""
-    pairs_dir, mart_dir = os.path.join(state_dir, "pairs"), os.path.join(state_dir, "mart")
-    stream = stream_reader(spark, source, "observations", max_files_per_trigger)
-
-    def each(df, bid):
-        merge_counts(spark, df, bid, pairs_dir, mart_dir, F.current_timestamp().cast("timestamp_ntz"))
-    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    batches_dir, pairs_dir, mart_dir = (os.path.join(state_dir, name) for name in ("batches", "fills", "mart"))
+    add_batches(stream_reader(spark, source, "observations", max_files_per_trigger), batches_dir,
+                os.path.join(state_dir, "checkpoint"), fill_pairs)
+    merge_counts(spark, batches_dir, pairs_dir, mart_dir, F.current_timestamp().cast("timestamp_ntz"))
     return mart_dir
 
 
