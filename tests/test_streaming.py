@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from tests.oracle import assert_same
+from wardbook.sources.sinks import versions
 from wardbook.sources.tables import read_table, schema_of
 from wardbook.streaming import daily_counts, order_upsert, patient_versions
 
@@ -53,6 +54,20 @@ def day(n, month=3):
     return dt.datetime(2026, month, n)
 
 
+def test_order_table_is_written_once_a_run(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("in", "table", "checkpoint"))
+    order = lambda i, n, status: {"order_id": f"o{i}", "role_no": None if i == 1 else 1, "updated_dttm": day(n), "status_cd": status}
+    write_files(spark, source, "order_roles", [[order(1, 2, "new"), order(2, 5, "final")], [order(1, 4, "final")], [order(2, 3, "new")]])
+    order_upsert.run_order_upsert_stream(spark, source, table, checkpoint)
+    assert len(versions(spark, table)) == 1
+    write_files(spark, source, "order_roles", [[order(2, 5, "final")], [order(1, 9, "void"), order(3, 1, "new")]])
+    order_upsert.run_order_upsert_stream(spark, source, table, checkpoint)
+    order_upsert.run_order_upsert_stream(spark, source, table, checkpoint)  # nothing new
+    assert len(versions(spark, table)) == 2
+    rows = order_upsert.latest_version(spark, table).select("order_id", "status_cd").collect()
+    assert sorted(map(tuple, rows)) == [("o1", "void"), ("o2", "final"), ("o3", "new")]
+
+
 def test_daily_counts_write_each_day_once_a_run(spark, tmp_path):
     source, state = str(tmp_path / "in"), str(tmp_path / "state")
     fill = lambda i, n, late=0: {"order_id": i, "panel_id": 940, "obs_dttm": day(n), "updated_dttm": day(n + late)}
