@@ -27,3 +27,5 @@ def load_patient_dimension(spark: SparkSession, source_dir: str, warehouse_dir:
 
 #: In order: a later load may read what an earlier one stored.
 INCREMENTAL = {"fee_fact": load_fee_fact, "fee_balances": load_fee_balances, "patient_dimension": load_patient_dimension}
+#: Of these, the loads that read what others stored and so wait for them.
+DEPENDENT = {"fee_balances"}

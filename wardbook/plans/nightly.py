@@ -12,6 +12,10 @@ those that report a day (``day``).  After these jobs, which compute their whole
 merge only changes into stored tables (``plans.incremental``).  A second warehouse gets the same
 prescription lines.
 
+The jobs of a layer do not read one another's tables, so some of them run side by side: a single
+load leaves cores idle while its last tasks finish and while its next step is planned.  A layer starts when the one
+before it is done.  After a failure no further job starts; those under way are finished and logged.
+
 Within a run, the intermediates many jobs share (current rows of the order,
 dispense and answer sources, latest patient rows, patient versions) are
 materialised once in the run's staging folder and read back by every job
@@ -22,16 +26,20 @@ from __future__ import annotations
 
 import inspect
 import os
+import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.scalar import shift_days, ts_lit
 from wardbook.plans.catalog import LAYERS
 from wardbook.plans.common import staged_intermediates, unit_keys
-from wardbook.plans.incremental import INCREMENTAL
+from wardbook.plans.incremental import DEPENDENT, INCREMENTAL
 from wardbook.plans.loads import load, raise_alerts
 from wardbook.session import scratch_path
 from wardbook.sources.sinks import latest_version, path_exists, write_version
@@ -39,6 +47,8 @@ from wardbook.sources.tables import Tables
 
 #: Tables that both warehouses hold.
 SHARED = {"prescription_lines"}
+#: How many loads run at the same time.
+SIDE_BY_SIDE = 6
 RUN_LOG_SCHEMA = "version long, step_no int, layer string, job string, rows_written long, seconds double"
 
 
@@ -62,6 +72,33 @@ def stored_unit_keys(spark: SparkSession, source_dir: str, warehouse_dir: str, v
     return latest_version(spark, folder, before=version + 1)
 
 
+def run_side_by_side(spark: SparkSession, loads: list[Callable[[], tuple]], finished: Callable[[tuple], None]) -> None:
+    """Run ``loads``, some at a time, and pass the result of each to ``finished`` in the calling thread.
+
+    The first error is raised once the loads under way have ended; the others are not started.
+    """
+    def call(load: Callable[[], tuple]) -> tuple:
+        # planning takes its settings from the session that is active in the thread
+        SparkSession._get_j_spark_session_class(spark._jvm).setActiveSession(spark._jsparkSession)
+        return load()
+
+    error = None
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        # wrapped one by one, so that each load has local properties of its own
+        running = [pool.submit(inheritable_thread_target(spark)(call), load) for load in loads]
+        for load in as_completed(running):
+            if load.cancelled():
+                continue
+            if load.exception() is None:
+                finished(load.result())
+                continue
+            error = error or load.exception()
+            for other in running:
+                other.cancel()
+    if error is not None:
+        raise error
+
+
 def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, version: int, run_ts: str,
                 only: set[str] | None = None, second_warehouse: str | None = None) -> DataFrame:
     """Run (or resume) one nightly load; returns the run log of this version."""
@@ -69,12 +106,14 @@ def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, versio
     done = _done_jobs(spark, log_dir, version)
     stamp = ts_lit(run_ts)
     staging = os.path.join(warehouse_dir, "_staging", f"v{version}-{os.getpid()}-{int(time.time())}")
+    unit_key_lock = threading.Lock()
 
     def full(name: str, job: Callable) -> int:
         dates = dates_for(job, run_ts)
         keys = {}
         if "given_keys" in inspect.signature(job).parameters:
-            keys["given_keys"] = stored_unit_keys(spark, source_dir, warehouse_dir, version)
+            with unit_key_lock:
+                keys["given_keys"] = stored_unit_keys(spark, source_dir, warehouse_dir, version)
         rows = load(spark, name, job(spark, source_dir, **dates, **keys), os.path.join(warehouse_dir, name), version, stamp, dates)
         raise_alerts(spark, name, warehouse_dir, version, stamp)
         if second_warehouse and name in SHARED:
@@ -85,22 +124,25 @@ def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, versio
     def changes(name: str, job: Callable) -> int:
         return sum((job(spark, source_dir, warehouse_dir, run_ts[:10]) or {}).values())
 
-    def run(steps: list[tuple], number: int, load_job: Callable) -> int:
-        for layer, name, job in steps:
-            if only is not None and name not in only:
-                continue
-            number += 1
-            if name in done:
-                continue
-            start = time.time()
-            rows = load_job(name, job)
-            spark.createDataFrame([(version, number, layer, name, rows, round(time.time() - start, 3))],
-                                  RUN_LOG_SCHEMA).write.mode("append").parquet(log_dir)
-        return number
+    def step(number: int, layer: str, name: str, job: Callable) -> tuple:
+        start = time.time()
+        rows = (changes if layer == "incremental" else full)(name, job)
+        return version, number, layer, name, rows, round(time.time() - start, 3)
+
+    def log(row: tuple) -> None:
+        spark.createDataFrame([row], RUN_LOG_SCHEMA).write.mode("append").parquet(log_dir)
+
+    def run(layer: str, names: Iterable[str]) -> None:
+        run_side_by_side(spark, [partial(step, *steps[layer, name]) for name in names if (layer, name) in steps], log)
 
+    layers = [*LAYERS, ("incremental", INCREMENTAL)]
+    chosen = [(layer, name, job) for layer, jobs in layers for name, job in jobs.items() if only is None or name in only]
+    steps = {(layer, name): (number, layer, name, job) for number, (layer, name, job) in enumerate(chosen, 1) if name not in done}
     with staged_intermediates(staging):
-        number = run([(layer, name, job) for layer, jobs in LAYERS for name, job in jobs.items()], 0, full)
-    run([("incremental", name, job) for name, job in INCREMENTAL.items()], number, changes)
+        for layer, jobs in LAYERS:
+            run(layer, jobs)
+    run("incremental", [name for name in INCREMENTAL if name not in DEPENDENT])
+    run("incremental", [name for name in INCREMENTAL if name in DEPENDENT])
     return spark.read.parquet(log_dir).where(F.col("version") == version)
 
 
